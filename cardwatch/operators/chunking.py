@@ -20,9 +20,10 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     """Add the 0-based rank of each row by ``order_col`` (unique, never null).
 
     One small aggregate (min, max, count of ``order_col``) sizes the ranges. Each range
-    spans ``width`` consecutive key values, so it holds at most ``width`` rows; the
-    number of ranges is at most ``count / rows_per_range`` rounded up, which bounds the
-    offsets table that is broadcast.
+    spans ``width`` consecutive key values, so it holds at most ``width`` rows. There
+    are about ``count / rows_per_range`` ranges, and at least two per core so that
+    small feeds still number their rows in parallel; that count bounds the offsets
+    table that is broadcast.
     """
     bounds = feed.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
@@ -30,7 +31,8 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     if bounds is None or not bounds["n"]:
         return feed.withColumn(position_col, F.lit(None).cast("bigint"))
     lo, hi, n = int(bounds["lo"]), int(bounds["hi"]), int(bounds["n"])
-    ranges = max(1, -(-n // rows_per_range))
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, min(n, max(-(-n // rows_per_range), 2 * cores)))
     width = max(1, -(-(hi - lo + 1) // ranges))
 
     keyed = feed.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
