@@ -45,3 +45,12 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) through the Hadoop file system of the path, so a
+    streaming source can watch it before the first file arrives."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path)
