@@ -18,19 +18,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.cutoffs import fraction_cutoff
-from cardwatch.operators.stats import customer_counts
 
 GROUP = ["chunk_id", "merchant_id"]
 
 
-def top_fraction_customers(rows: DataFrame, eligible: DataFrame, fraction: float) -> DataFrame:
+def top_fraction_customers(counts: DataFrame, eligible: DataFrame, fraction: float) -> DataFrame:
     """(chunk_id, merchant_id, customer, count, customer_rank) for eligible merchants.
 
-    Customers are ranked within the chunk by count descending, then customer ascending
-    with a null customer last; ranks 1 to max(1, floor(groups * fraction)) are kept.
+    ``counts`` holds (chunk_id, merchant, customer, count) per customer group, as
+    ``stats.customer_counts`` or ``stats.customer_summary`` give. Customers are ranked
+    within the chunk by count descending, then customer ascending with a null customer
+    last; ranks 1 to max(1, floor(groups * fraction)) are kept.
     """
     keys = eligible.select("chunk_id", F.col("merchant_id").alias("merchant"))
-    counts = customer_counts(rows).join(keys, ["chunk_id", "merchant"], "left_semi")
+    counts = counts.select("chunk_id", "merchant", "customer", "count").join(
+        keys, ["chunk_id", "merchant"], "left_semi")
     group = Window.partitionBy("chunk_id", "merchant")
     order = group.orderBy(F.col("count").desc(), F.col("customer").asc_nulls_last())
     return (
@@ -102,12 +104,12 @@ def named(rows: DataFrame, column: str = "Source") -> DataFrame:
     return rows.filter(F.col(column).isNotNull() & (F.col(column) != ""))
 
 
-def ranking_group_sizes(eligible: DataFrame, rows: DataFrame, top: DataFrame,
+def ranking_group_sizes(eligible: DataFrame, counts: DataFrame, top: DataFrame,
                         importance: DataFrame) -> DataFrame:
     """(chunk_id, merchant_id, customer_groups, matched_rows) per eligible merchant and chunk."""
     keys = eligible.select("chunk_id", F.col("merchant_id").alias("merchant"))
     groups = (
-        customer_counts(rows).join(keys, ["chunk_id", "merchant"], "left_semi")
+        counts.join(keys, ["chunk_id", "merchant"], "left_semi")
         .groupBy("chunk_id", F.col("merchant").alias("merchant_id"))
         .agg(F.count(F.lit(1)).alias("customer_groups"))
     )

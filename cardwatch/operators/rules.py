@@ -45,47 +45,72 @@ def gender_gap_merchants(genders: DataFrame, settings: RuleSettings) -> DataFram
     )
 
 
-def pattern_child(rows: DataFrame, settings: RuleSettings) -> DataFrame:
-    """PatId2 / CHILD: pairs with many small payments within one chunk."""
-    hits = low_value_frequent_pairs(stats.pair_stats(rows), settings)
+def child_hits(summary: DataFrame, settings: RuleSettings) -> DataFrame:
+    """PatId2 detections from a customer summary."""
+    hits = low_value_frequent_pairs(stats.pair_stats_of(summary), settings)
     return shape(hits, CHILD_RULE, F.col("customer"), F.col("merchant"))
 
 
-def pattern_gender_gap(rows: DataFrame, settings: RuleSettings) -> DataFrame:
-    """PatId3 / DEI-NEEDED: merchants whose female customers are many but fewer than male."""
-    hits = gender_gap_merchants(stats.gender_counts(rows), settings)
+def gender_gap_hits(summary: DataFrame, settings: RuleSettings) -> DataFrame:
+    """PatId3 detections from a customer summary."""
+    hits = gender_gap_merchants(stats.gender_counts_of(summary), settings)
     return shape(hits, GENDER_GAP_RULE, F.lit(""), F.col("merchant"))
 
 
-def upgrade_candidates(rows: DataFrame, importance: DataFrame, settings: RuleSettings,
-                       starting_totals: DataFrame | None = None) -> DataFrame:
+def upgrade_runs(summary: DataFrame, importance: DataFrame, settings: RuleSettings,
+                 starting_totals: DataFrame | None = None) -> DataFrame:
     """Runs of lowest-weight importance rows of eligible merchants' top customers."""
-    eligible = stats.eligible_merchants(rows, settings.merchant_gate, starting_totals)
-    top = ranking.top_fraction_customers(rows, eligible, settings.top_fraction)
+    totals = stats.running_totals_of(stats.merchant_counts_of(summary), starting_totals)
+    eligible = stats.eligible_of(totals, settings.merchant_gate)
+    top = ranking.top_fraction_customers(summary, eligible, settings.top_fraction)
     return ranking.bottom_weight_runs(top, importance, settings.bottom_fraction)
 
 
+def upgrade_hits(summary: DataFrame, importance: DataFrame, settings: RuleSettings,
+                 starting_totals: DataFrame | None = None) -> DataFrame:
+    """PatId1 detections from a customer summary, numbered per customer by occurrence."""
+    runs = ranking.named(upgrade_runs(summary, importance, settings, starting_totals))
+    per_customer = runs.groupBy("chunk_id", "merchant_id", "Source").agg(F.sum("kept").alias("_n"))
+    hits = per_customer.withColumn(
+        "_occurrence", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return shape(hits, UPGRADE_RULE, F.col("Source"), F.col("merchant_id"), F.col("_occurrence"))
+
+
+def pattern_child(rows: DataFrame, settings: RuleSettings) -> DataFrame:
+    """PatId2 / CHILD: pairs with many small payments within one chunk."""
+    return child_hits(stats.customer_summary(rows), settings)
+
+
+def pattern_gender_gap(rows: DataFrame, settings: RuleSettings) -> DataFrame:
+    """PatId3 / DEI-NEEDED: merchants whose female customers are many but fewer than male."""
+    return gender_gap_hits(stats.customer_summary(rows), settings)
+
+
 def pattern_upgrade(rows: DataFrame, importance: DataFrame, settings: RuleSettings,
                     starting_totals: DataFrame | None = None) -> DataFrame:
     """PatId1 / UPGRADE: one detection per kept importance row with a customer name.
 
     Rows of one customer at one merchant and chunk are numbered by ``occurrence``.
     """
-    runs = ranking.named(upgrade_candidates(rows, importance, settings, starting_totals))
-    per_customer = runs.groupBy("chunk_id", "merchant_id", "Source").agg(
-        F.sum("kept").alias("_n")
-    )
-    hits = per_customer.withColumn("_occurrence", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    return shape(hits, UPGRADE_RULE, F.col("Source"), F.col("merchant_id"), F.col("_occurrence"))
+    return upgrade_hits(stats.customer_summary(rows), importance, settings, starting_totals)
 
 
 def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSettings,
-                   starting_totals: DataFrame | None = None) -> DataFrame:
-    """The three rules' detections concatenated, repeats kept."""
+                   starting_totals: DataFrame | None = None,
+                   materialize: bool = False) -> DataFrame:
+    """The three rules' detections concatenated, repeats kept.
+
+    The rules share one customer summary of the rows. With ``materialize`` the summary
+    is checkpointed to the session's checkpoint folder first, so the three rules read
+    it instead of each re-reading and re-chunking the feed.
+    """
+    summary = stats.customer_summary(rows)
+    if materialize:
+        summary = summary.checkpoint(eager=True)
     return (
-        pattern_upgrade(rows, importance, settings, starting_totals)
-        .unionByName(pattern_child(rows, settings))
-        .unionByName(pattern_gender_gap(rows, settings))
+        upgrade_hits(summary, importance, settings, starting_totals)
+        .unionByName(child_hits(summary, settings))
+        .unionByName(gender_gap_hits(summary, settings))
         .select(*DETECTION_COLUMNS)
     )
 

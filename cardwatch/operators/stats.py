@@ -14,6 +14,44 @@ from cardwatch.functions.cutoffs import fraction_cutoff
 from cardwatch.operators.prefix import running_sum
 
 
+def customer_summary(rows: DataFrame) -> DataFrame:
+    """One row per (chunk_id, merchant, customer) with everything the three rules need:
+    count (rows), amount_sum and amount_n (amounts present; NaN counts as missing), and
+    is_m / is_f (the customer showed gender exactly 'M' / 'F').
+
+    All three rules read this one aggregate, so the feed is scanned and shuffled once;
+    partial aggregation runs before the shuffle.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    return rows.groupBy("chunk_id", "merchant", "customer").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum(amount).alias("amount_sum"),
+        F.count(amount).alias("amount_n"),
+        F.max(F.col("gender") == "M").alias("is_m"),
+        F.max(F.col("gender") == "F").alias("is_f"),
+    )
+
+
+def merchant_counts_of(summary: DataFrame) -> DataFrame:
+    """(chunk_id, merchant, count) from a customer summary."""
+    return summary.groupBy("chunk_id", "merchant").agg(F.sum("count").alias("count"))
+
+
+def pair_stats_of(summary: DataFrame) -> DataFrame:
+    """Pair statistics from a customer summary; avg_amount is null without amounts."""
+    return summary.select(
+        "chunk_id", "customer", "merchant", F.col("count").alias("transaction_count"),
+        F.when(F.col("amount_n") > 0, F.col("amount_sum") / F.col("amount_n")).alias("avg_amount"),
+    )
+
+
+def gender_counts_of(summary: DataFrame) -> DataFrame:
+    """(chunk_id, merchant, male_count, female_count) from a customer summary."""
+    flags = summary.select("chunk_id", "merchant", "customer",
+                           F.col("is_m").alias("_is_m"), F.col("is_f").alias("_is_f"))
+    return count_genders(flags, ["chunk_id", "merchant"], "male_count", "female_count")
+
+
 def merchant_counts(rows: DataFrame) -> DataFrame:
     """(chunk_id, merchant, count): rows per merchant in each chunk, repeats counted."""
     return rows.groupBy("chunk_id", "merchant").agg(F.count(F.lit(1)).alias("count"))
@@ -99,7 +137,13 @@ def merchant_running_totals(rows: DataFrame, starting_totals: DataFrame | None =
     total_transactions sums the merchant's chunk counts over chunks 0 to chunk_id, plus
     its starting total when ``starting_totals`` (merchant_id, total_transactions) is given.
     """
-    counts = merchant_counts(rows).select(
+    return running_totals_of(merchant_counts(rows), starting_totals)
+
+
+def running_totals_of(merchant_chunk_counts: DataFrame,
+                      starting_totals: DataFrame | None = None) -> DataFrame:
+    """Running totals from (chunk_id, merchant, count) rows; see merchant_running_totals."""
+    counts = merchant_chunk_counts.select(
         "chunk_id", F.col("merchant").alias("merchant_id"), F.col("count").alias("chunk_count")
     )
     totals = running_sum(counts, ["merchant_id"], "chunk_id", "chunk_count", "total_transactions")
@@ -122,11 +166,12 @@ def eligible_merchants(rows: DataFrame, gate: int,
                        starting_totals: DataFrame | None = None) -> DataFrame:
     """(chunk_id, merchant_id, total_transactions) where the running total is above ``gate``
     and the merchant has rows in the chunk."""
-    return (
-        merchant_running_totals(rows, starting_totals)
-        .filter(F.col("total_transactions") > F.lit(gate))
-        .select("chunk_id", "merchant_id", "total_transactions")
-    )
+    return eligible_of(merchant_running_totals(rows, starting_totals), gate)
+
+
+def eligible_of(totals: DataFrame, gate: int) -> DataFrame:
+    return totals.filter(F.col("total_transactions") > F.lit(gate)).select(
+        "chunk_id", "merchant_id", "total_transactions")
 
 
 def eligible_transactions(rows: DataFrame, eligible: DataFrame) -> DataFrame:

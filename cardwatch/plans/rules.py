@@ -73,7 +73,8 @@ def eligible_transactions(spark: SparkSession, tables_dir: str,
 
 def _top(rows: DataFrame, settings: RuleSettings) -> tuple[DataFrame, DataFrame]:
     eligible = stats.eligible_merchants(rows, settings.merchant_gate)
-    return eligible, ranking.top_fraction_customers(rows, eligible, settings.top_fraction)
+    counts = stats.customer_counts(rows)
+    return eligible, ranking.top_fraction_customers(counts, eligible, settings.top_fraction)
 
 
 def top_fraction_customers(spark: SparkSession, tables_dir: str,
@@ -107,7 +108,8 @@ def ranking_group_sizes(spark: SparkSession, tables_dir: str,
     """Customer groups ranked and importance rows matched per eligible merchant and chunk."""
     rows = rule_rows(spark, tables_dir, settings)
     eligible, top = _top(rows, settings)
-    return ranking.ranking_group_sizes(eligible, rows, top, importance(spark, tables_dir))
+    return ranking.ranking_group_sizes(eligible, stats.customer_counts(rows), top,
+                                       importance(spark, tables_dir))
 
 
 def low_value_frequent_pairs(spark: SparkSession, tables_dir: str,
@@ -141,14 +143,14 @@ def pattern_gender_gap(spark: SparkSession, tables_dir: str, settings: RuleSetti
 def all_detections(spark: SparkSession, tables_dir: str, settings: RuleSettings = S) -> DataFrame:
     """The three rules over the chunked feed, concatenated with repeats kept."""
     return rules.all_detections(rule_rows(spark, tables_dir, settings),
-                                importance(spark, tables_dir), settings)
+                                importance(spark, tables_dir), settings, materialize=True)
 
 
 def whole_history_detections(spark: SparkSession, tables_dir: str,
                              settings: RuleSettings = S) -> DataFrame:
     """The three rules once over the whole feed as a single chunk 0."""
     return rules.all_detections(whole_feed_rows(spark, tables_dir),
-                                importance(spark, tables_dir), settings)
+                                importance(spark, tables_dir), settings, materialize=True)
 
 
 def detection_records(spark: SparkSession, tables_dir: str, settings: RuleSettings = S) -> DataFrame:

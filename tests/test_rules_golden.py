@@ -144,7 +144,7 @@ def test_bottom_fraction_weights_matches_brute_force(spark):
     rows = usable_rows(assign_chunks(spark.createDataFrame(feed, FEED), s.chunk_size))
     imp = spark.createDataFrame(importance, IMPORTANCE)
     eligible = stats.eligible_merchants(rows, s.merchant_gate)
-    top = ranking.top_fraction_customers(rows, eligible, s.top_fraction)
+    top = ranking.top_fraction_customers(stats.customer_counts(rows), eligible, s.top_fraction)
     got = sorted(tuple(r) for r in ranking.bottom_fraction_weights(top, imp, s.bottom_fraction)
                  .select("chunk_id", "merchant_id", "weight_rank", "Source", "Weight").collect())
 
