@@ -29,16 +29,30 @@ def top_fraction_customers(counts: DataFrame, eligible: DataFrame, fraction: flo
     ``stats.customer_counts`` or ``stats.customer_summary`` give. Customers are ranked
     within the chunk by count descending, then customer ascending with a null customer
     last; ranks 1 to max(1, floor(groups * fraction)) are kept.
+
+    Ranking goes through the histogram of counts: a small table of (group, count) levels
+    tells how many customers rank above each level, so only the levels that reach into
+    the top are numbered, each level in a window of its own. A merchant's window is
+    never its whole customer list.
     """
     keys = eligible.select("chunk_id", F.col("merchant_id").alias("merchant"))
     counts = counts.select("chunk_id", "merchant", "customer", "count").join(
         keys, ["chunk_id", "merchant"], "left_semi")
-    group = Window.partitionBy("chunk_id", "merchant")
-    order = group.orderBy(F.col("count").desc(), F.col("customer").asc_nulls_last())
+    group = ["chunk_id", "merchant"]
+    by_count = Window.partitionBy(*group).orderBy(F.col("count").desc())
+    levels = (
+        counts.groupBy(*group, "count").agg(F.count(F.lit(1)).alias("_level"))
+        .withColumn("_above", F.coalesce(
+            F.sum("_level").over(by_count.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_k", fraction_cutoff(F.sum("_level").over(Window.partitionBy(*group)), fraction))
+        .filter(F.col("_above") < F.col("_k"))
+        .select(*group, "count", "_above", "_k")
+    )
+    within = Window.partitionBy(*group, "count").orderBy(F.col("customer").asc_nulls_last())
     return (
-        counts.withColumn("customer_rank", F.row_number().over(order))
-        .withColumn("_groups", F.count(F.lit(1)).over(group))
-        .filter(F.col("customer_rank") <= fraction_cutoff(F.col("_groups"), fraction))
+        counts.join(levels, [*group, "count"])
+        .withColumn("customer_rank", F.col("_above") + F.row_number().over(within))
+        .filter(F.col("customer_rank") <= F.col("_k"))
         .select(
             "chunk_id", F.col("merchant").alias("merchant_id"), "customer", "count",
             F.col("customer_rank").cast("int").alias("customer_rank"),
@@ -74,17 +88,29 @@ def bottom_weight_runs(top: DataFrame, importance: DataFrame, fraction: float) -
     first_rank, kept), meaning ranks first_rank .. first_rank + kept - 1.
 
     The pool of m rows is ordered by Weight ascending (null first), then Source; the
-    first max(1, floor(m * fraction)) rows are kept.
+    first max(1, floor(m * fraction)) rows are kept. A small per-weight table gives how
+    many pooled rows lie below each weight, so the Source order is only taken within
+    one weight of one pool, and only for weights that reach into the kept rows.
     """
     matched = matched_weights(top, importance)
-    group = Window.partitionBy(*GROUP)
-    order = group.orderBy(F.col("Weight").asc_nulls_first(), F.col("Source").asc())
-    before = F.coalesce(
-        F.sum("copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    by_weight = Window.partitionBy(*GROUP).orderBy(F.col("Weight").asc_nulls_first())
+    weights = (
+        matched.groupBy(*GROUP, "Weight").agg(F.sum("copies").alias("_at"))
+        .withColumn("_below", F.coalesce(
+            F.sum("_at").over(by_weight.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_k", fraction_cutoff(F.sum("_at").over(Window.partitionBy(*GROUP)), fraction))
+        .filter(F.col("_below") < F.col("_k"))
+        .select(*[F.col(c).alias(f"_w_{c}") for c in GROUP], F.col("Weight").alias("_w_weight"),
+                "_below", "_k")
     )
+    on = [matched[c] == weights[f"_w_{c}"] for c in GROUP] + [
+        matched["Weight"].eqNullSafe(weights["_w_weight"])]
+    within = Window.partitionBy(*GROUP, "Weight").orderBy(F.col("Source").asc())
+    before = F.col("_below") + F.coalesce(
+        F.sum("copies").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        matched.withColumn("_before", before)
-        .withColumn("_k", fraction_cutoff(F.sum("copies").over(group), fraction))
+        matched.join(weights, on)
+        .withColumn("_before", before)
         .withColumn("kept", F.least(F.col("copies"), F.col("_k") - F.col("_before")))
         .filter(F.col("kept") > 0)
         .select(*GROUP, "Source", "Weight", (F.col("_before") + 1).alias("first_rank"), "kept")

@@ -157,3 +157,31 @@ def test_bottom_fraction_weights_matches_brute_force(spark):
         k = max(1, int(len(pool) * s.bottom_fraction))
         expected += [(c, m, i + 1, src, w) for i, (_, src, w) in enumerate(pool[:k])]
     assert got == sorted(expected)
+
+
+def test_top_fraction_customers_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    s = RuleSettings(chunk_size=300, merchant_gate=0, top_fraction=0.15)
+    names = [None, "", " a", "A", "a", "b", "c", "d", "e", "f", "g"]
+    feed = [(i, rnd.choice(names), "M", f"m{rnd.randint(0, 1)}", 1.0) for i in range(900)]
+    rows = usable_rows(assign_chunks(spark.createDataFrame(feed, FEED), s.chunk_size))
+    eligible = stats.eligible_merchants(rows, s.merchant_gate)
+    def order(r):
+        return tuple((x is None, x) for x in r)
+
+    got = sorted((tuple(r) for r in ranking.top_fraction_customers(
+        stats.customer_counts(rows), eligible, s.top_fraction).collect()), key=order)
+
+    # Plain loops: count per chunk, merchant and customer, then sort and cut.
+    from collections import Counter
+
+    counts = Counter((i // s.chunk_size, m, c) for i, c, _, m, _ in feed)
+    expected = []
+    for chunk, merchant in sorted({(k[0], k[1]) for k in counts}):
+        group = [(c, n) for (ch, m, c), n in counts.items() if (ch, m) == (chunk, merchant)]
+        group.sort(key=lambda x: (-x[1], x[0] is None, x[0] or ""))
+        k = max(1, int(len(group) * s.top_fraction))
+        expected += [(chunk, merchant, c, n, i + 1) for i, (c, n) in enumerate(group[:k])]
+    assert got == sorted(expected, key=order)
