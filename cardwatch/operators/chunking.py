@@ -19,7 +19,8 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
                    position_col: str = "position") -> DataFrame:
     """Add the 0-based rank of each row by ``order_col`` (unique, never null).
 
-    One small aggregate (min, max, count of ``order_col``) sizes the ranges. Each range
+    One small aggregate (min, max, count of ``order_col``) comes first. When the keys
+    fill their range without gaps the rank is the key minus the minimum. Otherwise each range
     spans ``width`` consecutive key values, so it holds at most ``width`` rows. There
     are about ``count / rows_per_range`` ranges, and at least two per core so that
     small feeds still number their rows in parallel; that count bounds the offsets
@@ -31,6 +32,10 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     if bounds is None or not bounds["n"]:
         return feed.withColumn(position_col, F.lit(None).cast("bigint"))
     lo, hi, n = int(bounds["lo"]), int(bounds["hi"]), int(bounds["n"])
+    if hi - lo + 1 == n:
+        # Unique keys filling lo..hi without gaps: the rank is the key's offset from lo,
+        # so no shuffle or sort is needed.
+        return feed.withColumn(position_col, (F.col(order_col) - F.lit(lo)).cast("bigint"))
     cores = feed.sparkSession.sparkContext.defaultParallelism
     ranges = max(1, min(n, max(-(-n // rows_per_range), 2 * cores)))
     width = max(1, -(-(hi - lo + 1) // ranges))

@@ -87,3 +87,15 @@ def test_chunks_do_not_depend_on_partitioning(spark, sf001):
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     sizes = [r["count"] for r in a.groupBy("chunk_id").count().orderBy("chunk_id").collect()]
     assert all(s == 7_000 for s in sizes[:-1]) and 0 < sizes[-1] <= 7_000
+
+
+def test_positions_with_gaps_equal_dense_ranks(spark):
+    from cardwatch.operators.chunking import feed_positions
+
+    keys = [0, 5, 6, 7, 100, 101, 10_000, 10_001, 10_003, 1 << 40]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "seq long")
+    got = sorted((r.seq, r.position) for r in feed_positions(df, rows_per_range=2).collect())
+    assert got == [(k, i) for i, k in enumerate(keys)]
+    dense = spark.createDataFrame([(k,) for k in range(10, 40)], "seq long").repartition(4)
+    assert sorted((r.seq, r.position) for r in feed_positions(dense).collect()) == \
+        [(k, k - 10) for k in range(10, 40)]
