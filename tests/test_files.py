@@ -82,3 +82,30 @@ def test_publish_chunks_one_file_per_chunk_and_rewrite(spark, scratch):
     assert back == [(0, 1, 0, "m", 1.0), (0, 2, 1, "m", 1.0), (0, 3, 2, "m", None),
                     (1, 1, 3, None, 1.0), (1, 2, 4, "m", 1.0), (1, 3, 5, "m", 1.0),
                     (2, 1, 6, "m", 1.0)]
+
+
+def test_skip_bad_chunks_matches_plain_parse(spark, data_dir):
+    import csv
+    import io
+
+    import pyarrow.parquet as pq
+
+    from cardwatch.plans.files import skip_bad_chunks
+
+    for folder in ["sf0.01", "odd", "sf0.1"]:
+        tables = f"{data_dir}/{folder}"
+        got = {r.chunk_id: (r.status, list(r.missing), r.records)
+               for r in skip_bad_chunks(spark, tables).collect()}
+        expected = {}
+        for row in pq.read_table(f"{tables}/chunk_objects.parquet").to_pylist():
+            name = row["key"][len("input-chunks/"):-len(".csv")]
+            body = row["body"]
+            if not body:
+                expected[name] = ("zero_byte", sorted(FEED_COLUMNS), 0)
+                continue
+            records = list(csv.reader(io.StringIO(body, newline="")))
+            missing = sorted(c for c in FEED_COLUMNS if c not in records[0])
+            n = len(records) - 1
+            status = "missing_columns" if missing else ("header_only" if n == 0 else "ok")
+            expected[name] = (status, missing, n)
+        assert got == expected, folder
