@@ -77,9 +77,15 @@ def weight_multiset(importance: DataFrame) -> DataFrame:
 
 
 def matched_weights(top: DataFrame, importance: DataFrame) -> DataFrame:
-    """(chunk_id, merchant_id, Source, Weight, copies) for the top customers' rows."""
+    """(chunk_id, merchant_id, Source, Weight, copies) for the top customers' rows.
+
+    The importance table is first cut to the top customers (a semi join on the distinct
+    top customers), so only their rows are reduced and shuffled.
+    """
+    wanted = top.select(F.col("customer").alias("Source")).filter(F.col("Source").isNotNull()).distinct()
+    multiset = weight_multiset(importance.join(wanted, "Source", "left_semi"))
     return top.select("chunk_id", "merchant_id", "customer").join(
-        weight_multiset(importance), F.col("customer") == F.col("Source"), "inner"
+        multiset, F.col("customer") == F.col("Source"), "inner"
     ).drop("customer")
 
 

@@ -26,6 +26,10 @@ from cardwatch.sources.columns import typed
 # Widest header accepted; files with more columns are rejected rather than truncated.
 MAX_COLUMNS = 64
 
+# Most files whose per-file table (path, first id, column positions) is broadcast to the
+# records; the file count comes from the file listing, so no data is read to check it.
+MAX_BROADCAST_FILES = 100_000
+
 RAW_READ_OPTIONS = {
     "header": "false",
     "multiLine": "true",
@@ -55,6 +59,14 @@ def read_raw_records(spark: SparkSession, paths: str | list[str], recursive: boo
     return raw_records(raw, width)
 
 
+def few_files(df: DataFrame) -> bool:
+    """True when ``df`` reads at most MAX_BROADCAST_FILES files, by its file listing."""
+    try:
+        return len(df.inputFiles()) <= MAX_BROADCAST_FILES
+    except Exception:
+        return False
+
+
 def raw_records(raw: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
     """Shape a wide headerless CSV read (also a streaming micro-batch) into records."""
     fields = F.array(*[F.col(f"_c{i}") for i in range(width + 1)])
@@ -86,11 +98,14 @@ def file_headers(records: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
     )
 
 
-def bind_records(records: DataFrame, headers: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+def bind_records(records: DataFrame, headers: DataFrame, types: Mapping[str, T.DataType],
+                 broadcast_files: bool = False) -> DataFrame:
     """Data records of usable files bound by name: file_path, line, typed columns.
 
     A file is usable when its header names every column of ``types``; other files,
     and header rows, give no rows. ``line`` is 1-based among a file's data records.
+    With ``broadcast_files`` the per-file table is broadcast, so records are not
+    shuffled for the join; pass it only when the number of files is known to be small.
     """
     required = list(types.keys())
     has_all = F.lit(True)
@@ -101,6 +116,8 @@ def bind_records(records: DataFrame, headers: DataFrame, types: Mapping[str, T.D
         *[F.array_position(F.col("columns"), name).cast("int").alias(f"_pos_{i}")
           for i, name in enumerate(required)],
     )
+    if broadcast_files:
+        usable = F.broadcast(usable)
     joined = records.join(usable, "file_path").filter(F.col("_id") > F.col("_first"))
     values = []
     for i, (name, dtype) in enumerate(types.items()):
@@ -115,7 +132,7 @@ def read_headered_files(spark: SparkSession, paths: str | list[str],
                         types: Mapping[str, T.DataType], recursive: bool = False) -> DataFrame:
     """Read headered CSV files, each bound by its own header, into typed rows."""
     records = read_raw_records(spark, paths, recursive)
-    return bind_records(records, file_headers(records), types)
+    return bind_records(records, file_headers(records), types, few_files(records))
 
 
 def header_cells(first_line: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import FEED_TYPES, IMPORTANCE_TYPES
-from cardwatch.sources.chunk_files import bind_records, file_headers, read_raw_records
+from cardwatch.sources.chunk_files import bind_records, few_files, file_headers, read_raw_records
 from cardwatch.sources.columns import MissingColumnsError
 
 
@@ -46,7 +46,7 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], recursive: bool =
             F.lit(0),
         ).alias("_offset"),
     )
-    bound = bind_records(records, headers, FEED_TYPES)
+    bound = bind_records(records, headers, FEED_TYPES, few_files(records))
     return bound.join(F.broadcast(offsets), "file_path").select(
         (F.col("_offset") + F.col("line") - 1).cast("bigint").alias("seq"), *FEED_TYPES.keys()
     )
@@ -57,4 +57,5 @@ def read_importance_csv(spark: SparkSession, paths: str | list[str], recursive:
     records = read_raw_records(spark, paths, recursive)
     headers = file_headers(records).cache()
     _check_headers(headers, list(IMPORTANCE_TYPES), "customer importance CSV")
-    return bind_records(records, headers, IMPORTANCE_TYPES).select(*IMPORTANCE_TYPES.keys())
+    return bind_records(records, headers, IMPORTANCE_TYPES, few_files(records)).select(
+        *IMPORTANCE_TYPES.keys())
