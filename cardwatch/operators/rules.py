@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import ranking, stats
 from cardwatch.schemas import DETECTION_COLUMNS
+from cardwatch.session import shared_dir
 from cardwatch.settings import CHILD_RULE, GENDER_GAP_RULE, UPGRADE_RULE, RuleSettings
 
 
@@ -106,6 +107,7 @@ def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSetting
     """
     summary = stats.customer_summary(rows)
     if materialize:
+        shared_dir(rows.sparkSession)
         summary = summary.checkpoint(eager=True)
     return (
         upgrade_hits(summary, importance, settings, starting_totals)
