@@ -130,3 +130,20 @@ def detection_history(detections: DataFrame) -> DataFrame:
         F.min("chunk_id").alias("first_chunk"),
         F.max("chunk_id").alias("last_chunk"),
     )
+
+
+def merchant_detection_summary(detections: DataFrame) -> DataFrame:
+    """Per merchant: detections of each rule, chunks with any detection, and the first
+    chunk in which each rule fired (null if it never did)."""
+    def rule(pattern: str) -> Column:
+        return F.col("pattern_id") == pattern
+
+    return detections.groupBy("merchant_id").agg(
+        F.count_if(rule(UPGRADE_RULE[0])).alias("upgrade_detections"),
+        F.count_if(rule(CHILD_RULE[0])).alias("child_detections"),
+        F.count_if(rule(GENDER_GAP_RULE[0])).alias("gender_gap_detections"),
+        F.count_distinct("chunk_id").alias("chunks"),
+        F.min(F.when(rule(UPGRADE_RULE[0]), F.col("chunk_id"))).alias("first_upgrade_chunk"),
+        F.min(F.when(rule(CHILD_RULE[0]), F.col("chunk_id"))).alias("first_child_chunk"),
+        F.min(F.when(rule(GENDER_GAP_RULE[0]), F.col("chunk_id"))).alias("first_gender_gap_chunk"),
+    )

@@ -180,3 +180,9 @@ def detection_counts(spark: SparkSession, tables_dir: str, settings: RuleSetting
 def detection_history(spark: SparkSession, tables_dir: str, settings: RuleSettings = S) -> DataFrame:
     """Per rule, customer and merchant: detections, chunks and chunk range."""
     return rules.detection_history(all_detections(spark, tables_dir, settings))
+
+
+def merchant_detection_summary(spark: SparkSession, tables_dir: str,
+                               settings: RuleSettings = S) -> DataFrame:
+    """Per merchant: detections per rule, chunks with detections, first chunk of each rule."""
+    return rules.merchant_detection_summary(all_detections(spark, tables_dir, settings))
