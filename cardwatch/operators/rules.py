@@ -88,12 +88,24 @@ def pattern_gender_gap(rows: DataFrame, settings: RuleSettings) -> DataFrame:
 
 
 def pattern_upgrade(rows: DataFrame, importance: DataFrame, settings: RuleSettings,
-                    starting_totals: DataFrame | None = None) -> DataFrame:
+                    starting_totals: DataFrame | None = None,
+                    materialize: bool = False) -> DataFrame:
     """PatId1 / UPGRADE: one detection per kept importance row with a customer name.
 
-    Rows of one customer at one merchant and chunk are numbered by ``occurrence``.
+    Rows of one customer at one merchant and chunk are numbered by ``occurrence``. The
+    rule reads the customer summary twice (merchant totals and ranking); with
+    ``materialize`` it is checkpointed once instead of computed twice.
     """
-    return upgrade_hits(stats.customer_summary(rows), importance, settings, starting_totals)
+    return upgrade_hits(summarize(rows, materialize), importance, settings, starting_totals)
+
+
+def summarize(rows: DataFrame, materialize: bool = False) -> DataFrame:
+    """The customer summary of ``rows``, checkpointed to the shared folder if asked."""
+    summary = stats.customer_summary(rows)
+    if materialize:
+        shared_dir(rows.sparkSession)
+        summary = summary.checkpoint(eager=True)
+    return summary
 
 
 def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSettings,
@@ -105,10 +117,7 @@ def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSetting
     is checkpointed to the session's checkpoint folder first, so the three rules read
     it instead of each re-reading and re-chunking the feed.
     """
-    summary = stats.customer_summary(rows)
-    if materialize:
-        shared_dir(rows.sparkSession)
-        summary = summary.checkpoint(eager=True)
+    summary = summarize(rows, materialize)
     return (
         upgrade_hits(summary, importance, settings, starting_totals)
         .unionByName(child_hits(summary, settings))
