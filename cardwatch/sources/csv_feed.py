@@ -46,8 +46,9 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], recursive: bool =
             F.lit(0),
         ).alias("_offset"),
     )
-    bound = bind_records(records, headers, FEED_TYPES, few_files(records))
-    return bound.join(F.broadcast(offsets), "file_path").select(
+    small = few_files(records)
+    bound = bind_records(records, headers, FEED_TYPES, small)
+    return bound.join(F.broadcast(offsets) if small else offsets, "file_path").select(
         (F.col("_offset") + F.col("line") - 1).cast("bigint").alias("seq"), *FEED_TYPES.keys()
     )
 
