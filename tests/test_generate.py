@@ -1,0 +1,32 @@
+"""Generated feeds: same output for any partitioning, and the documented skew."""
+
+from pyspark.sql import functions as F
+
+from cardwatch.operators.chunking import assign_chunks, usable_rows
+from cardwatch.operators.rules import all_detections
+from cardwatch.settings import RuleSettings
+from cardwatch.sources.generate import generate_importance, generate_transactions
+
+
+def test_generated_feed_is_deterministic_and_skewed(spark):
+    a = generate_transactions(spark, rows=60_000, partitions=3)
+    b = generate_transactions(spark, rows=60_000, partitions=7)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    early = a.filter("seq < 10000")
+    assert early.select("customer").distinct().count() <= 50
+    assert a.filter("seq < 50000").select("merchant").distinct().count() <= 10
+    assert a.filter("seq < 15000").filter(F.col("gender") != "M").count() == 0
+    r = a.filter("seq < 20000").agg(F.min("amount"), F.max("amount")).first()
+    assert 1 <= r[0] and r[1] <= 20
+    assert a.filter(~F.col("customer").rlike("^C_[A-Z0-9]{8}$")).count() == 0
+    assert a.filter(~F.col("zipcodeOri").rlike("^'[0-9]{5}'$")).count() == 0
+
+
+def test_generated_importance_and_rules_run(spark):
+    imp = generate_importance(spark, rows=20_000)
+    w = imp.agg(F.min("Weight"), F.max("Weight")).first()
+    assert 0.1 <= w[0] and w[1] <= 1.0
+    feed = generate_transactions(spark, rows=60_000)
+    rows = usable_rows(assign_chunks(feed, 20_000))
+    found = all_detections(rows, imp, RuleSettings(merchant_gate=5_000))
+    assert found.filter("pattern_id = 'PatId1'").count() > 0
