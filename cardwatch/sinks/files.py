@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from cardwatch.functions.timestamps import zoned_text
 from cardwatch.schemas import DETECTION_FILE_COLUMNS, FEED_COLUMNS, FEED_TYPES
+from cardwatch.sources.chunk_files import read_headered_files
 
 # Instants in CSV files: microseconds and the zone offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
@@ -86,13 +87,10 @@ def publish_chunks(chunked: DataFrame, path: str) -> None:
 
 def read_published_chunks(spark: SparkSession, path: str) -> DataFrame:
     """Read published chunk files back: chunk_id, line (1-based in its file), ten columns."""
-    schema = T.StructType([T.StructField(c, FEED_TYPES[c]) for c in FEED_COLUMNS])
-    from cardwatch.sources.chunk_files import read_headered_files
-
     rows = read_headered_files(spark, path, FEED_TYPES, recursive=True)
     return rows.select(
         F.regexp_extract("file_path", "chunk_id=([0-9]+)", 1).cast("bigint").alias("chunk_id"),
-        "line", *[F.col(f.name) for f in schema.fields],
+        "line", *FEED_COLUMNS,
     )
 
 

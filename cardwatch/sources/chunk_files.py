@@ -41,7 +41,7 @@ RAW_READ_OPTIONS = {
 }
 
 
-def _raw_schema(width: int) -> T.StructType:
+def raw_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
@@ -52,7 +52,7 @@ def _clean_name(c: Column) -> Column:
 def read_raw_records(spark: SparkSession, paths: str | list[str], recursive: bool = False,
                      width: int = MAX_COLUMNS) -> DataFrame:
     """Every CSV record of the files as (file_path, _id, fields array<string>)."""
-    reader = spark.read.schema(_raw_schema(width + 1)).options(**RAW_READ_OPTIONS)
+    reader = spark.read.schema(raw_schema(width + 1)).options(**RAW_READ_OPTIONS)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     raw = reader.csv(paths if isinstance(paths, list) else [paths])
