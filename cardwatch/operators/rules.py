@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import ranking, stats
 from cardwatch.schemas import DETECTION_COLUMNS
-from cardwatch.session import shared_dir
+from cardwatch.session import new_work_dir
 from cardwatch.settings import CHILD_RULE, GENDER_GAP_RULE, UPGRADE_RULE, RuleSettings
 
 
@@ -94,18 +94,22 @@ def pattern_upgrade(rows: DataFrame, importance: DataFrame, settings: RuleSettin
 
     Rows of one customer at one merchant and chunk are numbered by ``occurrence``. The
     rule reads the customer summary twice (merchant totals and ranking); with
-    ``materialize`` it is checkpointed once instead of computed twice.
+    ``materialize`` it is written once instead of computed twice.
     """
     return upgrade_hits(summarize(rows, materialize), importance, settings, starting_totals)
 
 
 def summarize(rows: DataFrame, materialize: bool = False) -> DataFrame:
-    """The customer summary of ``rows``, checkpointed to the shared folder if asked."""
+    """The customer summary of ``rows``; with ``materialize`` it is written once as a
+    Parquet table in the shared folder and read back, which cuts the lineage, computes
+    the summary a single time, and gives later steps column pruning and real sizes."""
     summary = stats.customer_summary(rows)
-    if materialize:
-        shared_dir(rows.sparkSession)
-        summary = summary.checkpoint(eager=True)
-    return summary
+    if not materialize:
+        return summary
+    spark = rows.sparkSession
+    path = new_work_dir(spark, "customer-summary")
+    summary.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSettings,
@@ -114,8 +118,8 @@ def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSetting
     """The three rules' detections concatenated, repeats kept.
 
     The rules share one customer summary of the rows. With ``materialize`` the summary
-    is checkpointed to the session's checkpoint folder first, so the three rules read
-    it instead of each re-reading and re-chunking the feed.
+    is written once to the shared folder, so the three rules read it instead of each
+    re-reading and re-chunking the feed.
     """
     summary = summarize(rows, materialize)
     return (
