@@ -48,10 +48,11 @@ def run_detection_service(spark: SparkSession, tables_dir: str, out_dir: str | N
     produced: dict = {}
 
     def produce() -> None:
+        # Runs on its own thread; an error is kept and raised on the calling thread.
         try:
             produced["summary"] = publish_and_register(spark, feed, out_dir, settings)
             produced["chunks"] = produced["summary"].count()
-        except Exception as exc:  # surfaced to the caller below
+        except Exception as exc:
             produced["error"] = exc
 
     producer = threading.Thread(target=produce, name="chunk-producer")
