@@ -28,7 +28,8 @@ def publish_and_register(spark: SparkSession, feed: DataFrame, out_dir: str,
 
     Files are written first; ledger rows (processed false) are appended afterwards and
     only for chunks not yet registered, so a rerun registers nothing twice.
-    Returns (chunk_id, rows, first_seq, last_seq, path) per chunk.
+    Returns (chunk_id, rows, first_seq, last_seq, path) per chunk, as stored in
+    ``out_dir/published``.
     """
     chunks_dir = f"{out_dir}/input-chunks"
     chunked = assign_chunks(feed, settings.chunk_size)
@@ -41,8 +42,10 @@ def publish_and_register(spark: SparkSession, feed: DataFrame, out_dir: str,
     spans = chunked.groupBy("chunk_id").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    summary = spans.join(headers, "chunk_id").select("chunk_id", "rows", "first_seq", "last_seq", "path")
-    summary = summary.cache()
+    summary_path = f"{out_dir}/published"
+    spans.join(headers, "chunk_id").select("chunk_id", "rows", "first_seq", "last_seq", "path") \
+        .write.mode("overwrite").parquet(summary_path)
+    summary = spark.read.parquet(summary_path)
     ledger_rows = summary.select(
         chunk_ids_as_text(F.col("chunk_id")).alias("chunk_id"),
         F.col("path").alias("s3_path"),

@@ -31,8 +31,11 @@ CHUNK_NUMBER = r"chunk_id=([0-9]+)/"
 
 def run_detection_service(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           run: str = "default", settings: RuleSettings = DEFAULT_SETTINGS,
-                          poll: str = "2 seconds", timeout_s: float = 3600.0) -> DataFrame:
-    """Chunk, register, detect as a stream and deliver; returns the detections added."""
+                          poll: str = "2 seconds", timeout_s: float = 3600.0,
+                          files_per_trigger: int = 4) -> DataFrame:
+    """Chunk, register, detect as a stream and deliver; returns the detections added.
+
+    ``files_per_trigger`` bounds each micro-batch to that many chunk files."""
     out_dir = out_dir or new_work_dir(spark, "service")
     feed = bind_by_name(read_table(spark, tables_dir, "payments"), FEED_TYPES, "payments",
                         keep=["seq"], nan_as_null=False).select("seq", *FEED_COLUMNS)
@@ -44,7 +47,7 @@ def run_detection_service(spark: SparkSession, tables_dir: str, out_dir: str | N
         starting_totals=stored.select("merchant_id", "total_transactions"), settings=settings,
         run=run, chunk_number=CHUNK_NUMBER, poll=poll,
     )
-    query = consumer.start()
+    query = consumer.start(max_files_per_trigger=files_per_trigger)
     produced: dict = {}
 
     def produce() -> None:

@@ -77,8 +77,9 @@ def raw_records(raw: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
     )
 
 
-def file_headers(records: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
-    """One row per non-empty file: file_path, columns (header names), _first, records.
+def file_headers(records: DataFrame, *extra: Column, width: int = MAX_COLUMNS) -> DataFrame:
+    """One row per non-empty file: file_path, columns (header names), too_wide, _first,
+    records, and any ``extra`` per-file aggregates.
 
     columns keeps the header's names in order with trailing empty cells dropped;
     records is the number of data records after the header.
@@ -87,6 +88,7 @@ def file_headers(records: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
         F.min_by("fields", "_id").alias("_header"),
         F.min("_id").alias("_first"),
         (F.count(F.lit(1)) - 1).alias("records"),
+        *extra,
     )
     header = F.filter(F.slice(F.col("_header"), 1, width + 1), lambda x: x.isNotNull())
     return per_file.select(
@@ -95,6 +97,7 @@ def file_headers(records: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
         F.element_at(F.col("_header"), width + 1).isNotNull().alias("too_wide"),
         "_first",
         "records",
+        *[c for c in per_file.columns if c not in ("file_path", "_header", "_first", "records")],
     )
 
 
