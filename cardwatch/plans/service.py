@@ -45,7 +45,7 @@ def run_detection_service(spark: SparkSession, tables_dir: str, out_dir: str | N
     consumer = ChunkConsumer(
         spark, chunks_dir, f"{out_dir}/consumer", importance=load_importance(spark, tables_dir),
         starting_totals=stored.select("merchant_id", "total_transactions"), settings=settings,
-        run=run, chunk_number=CHUNK_NUMBER, poll=poll,
+        run=run, chunk_number=CHUNK_NUMBER, poll=poll, empty_text=True,
     )
     query = consumer.start(max_files_per_trigger=files_per_trigger)
     produced: dict = {}

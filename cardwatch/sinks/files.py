@@ -82,7 +82,10 @@ def publish_chunks(chunked: DataFrame, path: str) -> None:
         .sortWithinPartitions("chunk_id", "seq")
         .drop("seq")
     )
-    _dynamic(rows.write.partitionBy("chunk_id")).options(**CSV_WRITE_OPTIONS).csv(path)
+    # Empty text is written quoted ("") and null as an empty field, so a reader that
+    # tells them apart (ChunkConsumer with empty_text=True) gets the feed back exactly.
+    options = {**CSV_WRITE_OPTIONS, "emptyValue": '""'}
+    _dynamic(rows.write.partitionBy("chunk_id")).options(**options).csv(path)
 
 
 def read_published_chunks(spark: SparkSession, path: str) -> DataFrame:

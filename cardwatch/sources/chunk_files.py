@@ -67,6 +67,15 @@ def few_files(df: DataFrame) -> bool:
         return False
 
 
+# Read in place of a quoted empty field when empty text must stay apart from null.
+EMPTY_TEXT_MARK = "\u0000"
+
+
+def restore_empty_text(fields: Column) -> Column:
+    """Turn the quoted-empty marker back into empty text."""
+    return F.transform(fields, lambda x: F.when(x == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(x))
+
+
 def raw_records(raw: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
     """Shape a wide headerless CSV read (also a streaming micro-batch) into records."""
     fields = F.array(*[F.col(f"_c{i}") for i in range(width + 1)])
@@ -125,7 +134,7 @@ def bind_records(records: DataFrame, headers: DataFrame, types: Mapping[str, T.D
     values = []
     for i, (name, dtype) in enumerate(types.items()):
         raw = F.element_at(F.col("fields"), F.col(f"_pos_{i}"))
-        values.append(typed(F.nullif(raw, F.lit("")), dtype).alias(name))
+        values.append(typed(raw, dtype).alias(name))
     return joined.select(
         "file_path", (F.col("_id") - F.col("_first")).cast("bigint").alias("line"), *values
     )
