@@ -121,7 +121,12 @@ def all_detections(rows: DataFrame, importance: DataFrame, settings: RuleSetting
     is written once to the shared folder, so the three rules read it instead of each
     re-reading and re-chunking the feed.
     """
-    summary = summarize(rows, materialize)
+    return detections_of(summarize(rows, materialize), importance, settings, starting_totals)
+
+
+def detections_of(summary: DataFrame, importance: DataFrame, settings: RuleSettings,
+                  starting_totals: DataFrame | None = None) -> DataFrame:
+    """The three rules' detections from a customer summary, concatenated."""
     return (
         upgrade_hits(summary, importance, settings, starting_totals)
         .unionByName(child_hits(summary, settings))

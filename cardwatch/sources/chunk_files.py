@@ -23,8 +23,10 @@ from pyspark.sql import types as T
 
 from cardwatch.sources.columns import typed
 
-# Widest header accepted; files with more columns are rejected rather than truncated.
-MAX_COLUMNS = 64
+# Columns read per record by the streaming consumer, whose schema is fixed before any
+# file is seen; wider files are reported as unusable rather than truncated. Batch reads
+# size the width from the files' header lines instead. Parsing cost grows with the width.
+MAX_COLUMNS = 24
 
 # Most files whose per-file table (path, first id, column positions) is broadcast to the
 # records; the file count comes from the file listing, so no data is read to check it.
@@ -49,14 +51,37 @@ def _clean_name(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def header_width(spark: SparkSession, paths: list[str], recursive: bool = False) -> int:
+    """Most fields on any file's first line (separators plus one; a quoted comma can
+    only make this larger than the true width, which is harmless)."""
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    lines = reader.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
+    ).filter(F.col("block") == 0)
+    first = lines.groupBy("path").agg(F.min_by("value", "_id").alias("header"))
+    widest = first.agg(F.max(F.size(F.split("header", ",")))).first()[0]
+    return max(1, int(widest or 1))
+
+
 def read_raw_records(spark: SparkSession, paths: str | list[str], recursive: bool = False,
-                     width: int = MAX_COLUMNS) -> DataFrame:
-    """Every CSV record of the files as (file_path, _id, fields array<string>)."""
+                     width: int | None = None) -> DataFrame:
+    """Every CSV record of the files as (file_path, _id, fields array<string>).
+
+    ``fields`` holds ``width`` fields plus one more that is set only for rows wider than
+    that; by default ``width`` is the widest header line of the files.
+    """
+    paths = paths if isinstance(paths, list) else [paths]
+    if width is None:
+        width = header_width(spark, paths, recursive)
     reader = spark.read.schema(raw_schema(width + 1)).options(**RAW_READ_OPTIONS)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.csv(paths if isinstance(paths, list) else [paths])
-    return raw_records(raw, width)
+    return raw_records(reader.csv(paths), width)
 
 
 def few_files(df: DataFrame) -> bool:
@@ -76,7 +101,7 @@ def restore_empty_text(fields: Column) -> Column:
     return F.transform(fields, lambda x: F.when(x == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(x))
 
 
-def raw_records(raw: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
+def raw_records(raw: DataFrame, width: int) -> DataFrame:
     """Shape a wide headerless CSV read (also a streaming micro-batch) into records."""
     fields = F.array(*[F.col(f"_c{i}") for i in range(width + 1)])
     return raw.select(
@@ -86,7 +111,7 @@ def raw_records(raw: DataFrame, width: int = MAX_COLUMNS) -> DataFrame:
     )
 
 
-def file_headers(records: DataFrame, *extra: Column, width: int = MAX_COLUMNS) -> DataFrame:
+def file_headers(records: DataFrame, *extra: Column) -> DataFrame:
     """One row per non-empty file: file_path, columns (header names), too_wide, _first,
     records, and any ``extra`` per-file aggregates.
 
@@ -99,11 +124,12 @@ def file_headers(records: DataFrame, *extra: Column, width: int = MAX_COLUMNS) -
         (F.count(F.lit(1)) - 1).alias("records"),
         *extra,
     )
-    header = F.filter(F.slice(F.col("_header"), 1, width + 1), lambda x: x.isNotNull())
+    # The last field is the overflow field: set only when the header is wider than read.
+    header = F.filter(F.slice(F.col("_header"), 1, F.size("_header") - 1), lambda x: x.isNotNull())
     return per_file.select(
         "file_path",
         F.transform(header, _clean_name).alias("columns"),
-        F.element_at(F.col("_header"), width + 1).isNotNull().alias("too_wide"),
+        F.element_at(F.col("_header"), -1).isNotNull().alias("too_wide"),
         "_first",
         "records",
         *[c for c in per_file.columns if c not in ("file_path", "_header", "_first", "records")],
