@@ -54,7 +54,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = max(1, math.ceil(members.count() / GROUP_ROWS))
     homes = members.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
     edges = (
-        texts.join(homes, "id")
+        texts.join(homes.hint("merge"), "id")
         .mapInArrow(_set_sender(width), "bucket long, id long, shingles binary")
         .groupBy(F.pmod(F.xxhash64("bucket"), F.lit(groups)).alias("group"))
         .applyInArrow(_linker(percent), "a long, b long")
