@@ -1,7 +1,7 @@
 """Quality of whole texts by weak supervision: rules vote, their accuracies are estimated.
 
 Every rule looks at one measure of a text and votes good, bad or abstains. No labels are
-needed: expectation-maximisation over all documents finds how often each rule is right and
+needed: expectation-maximisation over all documents finds how far each rule can be trusted and
 how common good texts are, and the posterior probability decides. Only the distinct vote
 patterns, at most three to the number of rules, take part in the iterations.
 """
@@ -79,7 +79,7 @@ def quality_votes() -> dict[str, Column]:
         "symbols": vote(symbols < 0.02, symbols > 0.1),
         "repeated_words": vote(repeats < 0.15, repeats > 0.4),
         "repeated_lines": vote(F.col("n_dup_lines") == 0, F.col("n_dup_lines") * 20 > words),
-        "plain_words": vote(plain > 0.8, plain < 0.5),
+        "plain_words": vote(plain > 0.8, plain < 0.7),
         "distinct_words": vote(distinct > 0.3, distinct < 0.1),
     }
 
@@ -87,8 +87,9 @@ def quality_votes() -> dict[str, Column]:
 def score_quality(measured: DataFrame) -> DataFrame:
     """Add ``quality``, the probability that a text is good, to measured texts.
 
-    The votes are stored once in the shared folder. Rules start out right in four votes of
-    five and good texts as common as the mean vote says. An empty table gives no rows.
+    Each rule has two rates: how often it votes bad on bad texts and on good ones. An
+    abstention says nothing. The votes are stored once in the shared folder. An empty table
+    gives no rows.
     """
     spark = measured.sparkSession
     rules = quality_votes()
@@ -99,31 +100,35 @@ def score_quality(measured: DataFrame) -> DataFrame:
     counts = f"{folder}-patterns"
     voted.groupBy(*votes).agg(F.count("*").alias("_texts")).coalesce(1).write.parquet(counts)
     patterns = spark.read.parquet(counts)
-    common, right = 0.8, [0.8] * len(votes)
+    common, caught, alarms = 0.9, [0.6] * len(votes), [0.05] * len(votes)
     for _ in range(PASSES):
-        posterior = _posterior(votes, common, right) * F.col("_texts")
-        other = F.col("_texts") - posterior
+        good = _posterior(votes, common, caught, alarms) * F.col("_texts")
+        bad = F.col("_texts") - good
         row = patterns.agg(
-            F.sum(posterior), F.sum("_texts"),
-            *[F.sum(F.when(v == 1, posterior).when(v == -1, other).otherwise(0)) for v in votes],
-            *[F.sum(F.when(v != 0, F.col("_texts")).otherwise(0)) for v in votes]).first()
+            F.sum(good), F.sum("_texts"),
+            *[F.sum(F.when(cast, share).otherwise(0.0)) for v in votes for cast, share in (
+                (v == -1, bad), (v != 0, bad), (v == -1, good), (v != 0, good))]).first()
         if not row[1]:
             break
-        common = _inside((row[0] + 1) / (row[1] + 2))
-        right = [_inside((hit + 8) / (cast + 10)) for hit, cast in zip(row[2:], row[2 + len(votes):])]
-    return voted.withColumn("quality", _posterior(votes, common, right)).drop(*[f"_{k}" for k in rules])
+        common = _between((row[0] + 9) / (row[1] + 10), 0.5, 0.99)
+        rates = [row[k:k + 4] for k in range(2, len(row), 4)]
+        caught = [_between((hit + 3) / (cast + 5), 0.3, 0.95) for hit, cast, _, _ in rates]
+        alarms = [_between((hit + 0.05) / (cast + 1), 0.002, 0.1) for _, _, hit, cast in rates]
+    return voted.withColumn("quality", _posterior(votes, common, caught, alarms)) \
+        .drop(*[f"_{k}" for k in rules])
 
 
-def _inside(share: float) -> float:
-    """Keep a rule at least a little informative, so good and bad never trade places."""
-    return min(max(share, 0.55), 0.99)
+def _between(rate: float, least: float, most: float) -> float:
+    """Keep a bad vote evidence against a text, so good and bad never trade places."""
+    return min(max(rate, least), most)
 
 
-def _posterior(votes: list[Column], common: float, right: list[float]) -> Column:
-    good = reduce(mul, [F.when(v == 1, p).when(v == -1, 1 - p).otherwise(1.0)
-                        for v, p in zip(votes, right)], F.lit(common))
-    bad = reduce(mul, [F.when(v == -1, p).when(v == 1, 1 - p).otherwise(1.0)
-                       for v, p in zip(votes, right)], F.lit(1 - common))
+def _posterior(votes: list[Column], common: float, caught: list[float], alarms: list[float]) -> Column:
+    def chance(prior: float, rates: list[float]) -> Column:
+        return reduce(mul, [F.when(v == -1, p).when(v == 1, 1 - p).otherwise(1.0)
+                            for v, p in zip(votes, rates)], F.lit(prior))
+
+    good, bad = chance(common, alarms), chance(1 - common, caught)
     return good / (good + bad)
 
 

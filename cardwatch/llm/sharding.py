@@ -3,7 +3,8 @@
 The tree splits the widest dimension of a node at its weighted median, in proportion to the
 shards on either side, until each leaf is one shard. Medians come from distributed
 histograms that are refined where the median lies. Equal texts share every dimension and
-stay together, unless their group alone outweighs the tolerance; then it is split by id.
+stay together, unless their group alone has over a tenth of a shard's bytes and lies on a
+border; then it is split by id.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from cardwatch.session import new_work_dir
 
 TOLERANCE = 0.002
+WHOLE_GROUP = 0.1
 BIN_BITS = 12
 LEVEL_BITS = 15
-TEXT_BITS = 32
+TEXT_BITS = 33
 ROW_BITS = 12
 KEY_BITS = LEVEL_BITS + TEXT_BITS + ROW_BITS
 BLOCK_ROWS = 100_000
@@ -126,7 +128,8 @@ def _weighted_borders(rows: DataFrame, dimensions: dict[int, int], goals: dict[i
                 total += row.size
             start = low[n] + (row.bin << shift)
             below[n], low[n] = total, start
-            if row.size <= tolerance or not shift:
+            group = shift == ROW_BITS and row.size * TOLERANCE <= tolerance * WHOLE_GROUP
+            if row.size <= tolerance or group or not shift:
                 searching.discard(n)
                 if goals[n] - total > row.size / 2:
                     low[n] = start + (1 << shift)
