@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.words import read_words, slices, text_bytes
+from cardwatch.llm.encoder import WordEncoder
+from cardwatch.llm.words import read_words, slices
 from cardwatch.session import new_work_dir
 
 SHIFT = 16
@@ -152,12 +153,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
         "source string, sequence_id long, offset long").withColumnRenamed("id", id_col)
 
 
+def _word_tokenizer(path: str):
+    """Ids of single words, for tokenizers that split at white space and drop it."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
 def _tokenise(path: str, end_id: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, sent = WordEncoder(path), TaskContext.get().partitionId(), {}
+        encoder, part, sent = WordEncoder(read_words, _word_tokenizer(path)), TaskContext.get().partitionId(), {}
         for batch in (p for whole in batches for p in slices(whole, "text")):
             starts, queues = [], batch.column("queue").to_pylist()
-            ids, offsets = encoder.encode(batch.column("text"), end_id)
+            ids, offsets = encoder.encode(batch.column("text"), [end_id])
             for queue, length in zip(queues, np.diff(offsets).tolist()):
                 starts.append(sent.get(queue, 0))
                 sent[queue] = starts[-1] + length
@@ -170,60 +180,6 @@ def _tokenise(path: str, end_id: int):
     return tokenise
 
 
-class WordEncoder:
-    """Token ids of whole texts, each distinct word being tokenised once.
-
-    For tokenizers that split at white space and drop it. At most ``limit`` words are
-    remembered at a time.
-    """
-
-    def __init__(self, path: str, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, ``end_id`` after each, and the offsets of each text."""
-        words, data = read_words(column), text_bytes(column)[0]
-        distinct, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        at = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), bool)
-        new[at < len(self.known)] = self.known[at[at < len(self.known)]] != distinct[at < len(self.known)]
-        if len(self.known) + new.sum() > self.limit and len(self.known):
-            self._forget()
-            new[:] = True
-        self._learn(data, words.starts[first[new]], words.ends[first[new]], distinct[new])
-        word = self.order[np.searchsorted(self.known, distinct)][place]
-        lengths = self.ends[word + 1] - self.ends[word]
-        closing = np.arange(1, len(column) + 1)
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        offsets = np.concatenate([[0], before[words.rows[1:]] + closing])
-        ids = np.full(offsets[-1], end_id, np.uint32)
-        total = before[-1]
-        source = np.arange(total) + np.repeat(self.ends[word] - before[:-1], lengths)
-        target = np.arange(total) + np.repeat(closing - 1, np.diff(before[words.rows]))
-        ids[target] = self.ids[source]
-        return ids, offsets
-
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        text = data.tobytes()
-        words = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = len(self.ends) - 1
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.order = np.concatenate([self.order, np.arange(count, count + len(hashes))])[order]
-
-
 def _cut(plan: Schedule, names: list[str]):
     number = {name: k for k, name in enumerate(names)}
 

@@ -12,22 +12,18 @@ shard, so a passage in a third of all documents costs one entry per shard.
 
 from __future__ import annotations
 
-import math
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.parcels import PARCELS, pack, shard_count, unpack
 from cardwatch.llm.words import join_words, read_words, runs, slices, text_bytes
 
-SHARD_DOCS = 2048
-SHARDS_PER_RANGE = 4
 ANCHOR_WORDS = 6
 AUTOMATON_PHRASES = 50_000
 LAST_ID = np.iinfo(np.int64).max
-PARCELS = "hash_range long, shard long, hashes binary, ids binary"
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -41,8 +37,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts as larger than all others.
     """
     others = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
-    shards = max(1, math.ceil(docs.count() / SHARD_DOCS))
-    ranges = max(1, math.ceil(shards / SHARDS_PER_RANGE))
+    shards, ranges = shard_count(docs)
     sharded = docs.select(
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards)).alias("shard"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST_ID))).alias("id"),
@@ -63,11 +58,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def _recurring(parcels: DataFrame):
     """Tell every shard which of its hashes other shards hold too, with their least id."""
     return parcels.groupBy("hash_range").applyInArrow(
-        _match, "shard long, hashes binary, ids binary").groupBy("shard")
+        _match, "shard long, hashes binary, numbers binary").groupBy("shard")
 
 
 def _match(table: pa.Table) -> pa.Table:
-    hashes, ids, sizes = _unpack(table)
+    hashes, ids, sizes = unpack(table)
     shards = np.repeat(table["shard"].to_numpy(), sizes)
     order = np.argsort(hashes, kind="stable")
     hashes, ids, shards = hashes[order], ids[order], shards[order]
@@ -81,28 +76,7 @@ def _match(table: pa.Table) -> pa.Table:
     return pa.table({
         "shard": pa.array(owners, pa.int64()),
         "hashes": pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
-        "ids": pa.array([least[p].tobytes() for p in parts], pa.binary()),
-    })
-
-
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
-    ids = [np.frombuffer(x.as_buffer(), np.int64) for x in table["ids"]]
-    return (np.concatenate(hashes or [np.zeros(0, np.uint64)]),
-            np.concatenate(ids or [np.zeros(0, np.int64)]), np.array([len(h) for h in hashes], int))
-
-
-def _parcels(table: pa.Table, hashes: np.ndarray, ids: np.ndarray, ranges: int) -> pa.Table:
-    """Sorted hashes and their ids, cut into equal ranges of the hash space."""
-    borders = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
-    cuts = np.searchsorted(hashes, borders)
-    parts = list(zip(np.split(hashes, cuts), np.split(ids, cuts)))
-    full = [k for k, (part, _) in enumerate(parts) if len(part)]
-    return pa.table({
-        "hash_range": pa.array(full, pa.int64()),
-        "shard": pa.array([table["shard"][0].as_py()] * len(full), pa.int64()),
-        "hashes": pa.array([parts[k][0].tobytes() for k in full], pa.binary()),
-        "ids": pa.array([parts[k][1].tobytes() for k in full], pa.binary()),
+        "numbers": pa.array([least[p].tobytes() for p in parts], pa.binary()),
     })
 
 
@@ -129,16 +103,16 @@ def _send_anchors(width: int, ranges: int):
     def send(table: pa.Table) -> pa.Table:
         hashes, _, starts, _ = _windows(table, width)
         anchors = np.unique(_anchors(hashes, width)[starts])
-        return _parcels(table, anchors, np.zeros(len(anchors), np.int64), ranges)
+        return pack(table, anchors, np.zeros(len(anchors), np.int64), ranges)
     return send
 
 
 def _send_windows(width: int, ranges: int):
     def send(table: pa.Table, shared: pa.Table) -> pa.Table:
         hashes, _, starts, row = _windows(table, width)
-        known = np.isin(_anchors(hashes, width)[starts], _unpack(shared)[0])
+        known = np.isin(_anchors(hashes, width)[starts], unpack(shared)[0])
         windows, least = _least_ids(runs(hashes, width)[starts[known]], table["id"].to_numpy()[row[known]])
-        return _parcels(table, windows, least, ranges)
+        return pack(table, windows, least, ranges)
     return send
 
 
@@ -156,7 +130,7 @@ def _cutter(width: int):
         hashes, rows, starts, row = _windows(table, width)
         ids = table["id"].to_numpy()
         windows = runs(hashes, width)[starts]
-        known, known_ids, _ = _unpack(shared)
+        known, known_ids, _ = unpack(shared)
         own, own_ids = _least_ids(windows, ids[row])
         known, least = _least_ids(np.concatenate([known, own]), np.concatenate([known_ids, own_ids]))
         first = least[np.searchsorted(known, windows)]

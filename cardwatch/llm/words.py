@@ -76,15 +76,32 @@ def read_words(column: pa.Array, lower: bool = False) -> Words:
     last = offsets[1:][offsets[1:] > offsets[:-1]] - 1
     closes[last] = ~blank[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    hashes = hash_spans(LOWER[data] if lower else data, starts, ends)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of parts of a byte array."""
     up = _power_table("up", BASE, len(data) + 1)
     down = _power_table("down", pow(BASE, -1, 1 << 64), len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    scaled = (LOWER[data] if lower else data).astype(np.uint64)
+    scaled = data.astype(np.uint64)
     scaled += np.uint64(1)
     scaled *= up[:len(data)]
     np.cumsum(scaled, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def read_spaced_words(column: pa.Array) -> Words:
+    """Split every text before each run of spaces, which stays with what follows it."""
+    data, offsets = text_bytes(column)
+    begins = data == 32
+    begins[1:] &= data[:-1] != 32
+    full = offsets[1:] > offsets[:-1]
+    begins[offsets[:-1][full]] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
 def slices(batch: pa.RecordBatch | pa.Table, text: str) -> Iterator[pa.RecordBatch]:
