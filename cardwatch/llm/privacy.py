@@ -12,19 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.terms import document_frequencies
+from cardwatch.session import new_work_dir
 
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}",
+    "card": r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+NEEDED = {"email": "@", "ip": r"\.[0-9]+\.", "card": "[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 WORD = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
 CONTEXT_CHARS = 40
 LEAST_CONTEXTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
+BROADCAST_PAIRS = 100_000
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -56,7 +58,7 @@ def personal_spans(text: Column) -> Column:
     """All personal data of a text: start, end (code points, end exclusive), kind and value,
     by start and then in the order e-mail, ip, card, phone. A null text has none."""
     text = F.coalesce(text, F.lit(""))
-    found = [F.when(text.contains(NEEDED[kind]), _matches(text, pattern, rank, kind))
+    found = [F.when(text.rlike(NEEDED[kind]), _matches(text, pattern, rank, kind))
              .otherwise(F.array().cast(SPAN)) for rank, (kind, pattern) in enumerate(PATTERNS.items())]
     return F.sort_array(F.filter(F.concat(*found), lambda x: _is_valid(x["kind"], x["value"])))
 
@@ -65,22 +67,29 @@ def _disclosing_words(found: DataFrame, docs: DataFrame, text_col: str) -> DataF
     """Spans of the words near personal values that disclose them, per document key.
 
     ``found`` has the key, the text and its personal spans. Equal contexts count once, so
-    copies of a text are no evidence.
+    copies of a text are no evidence. The contexts are few and stored in the shared folder.
     """
     near = found.where(F.size("personal") > 0).select("key", "text", F.explode("personal").alias("hit")).select(
         "key", F.lower(F.regexp_replace("hit.value", "[ ()-]", "")).alias("value"),
         F.greatest(F.col("hit.start") - CONTEXT_CHARS, F.lit(0)).alias("left"), F.col("hit.start").alias("start"),
         F.col("hit.end").alias("right"), "text")
-    sides = near.select("key", "value", F.inline(F.array(
+    folder = new_work_dir(docs.sparkSession, "privacy")
+    near.select("key", "value", F.inline(F.array(
         F.struct(F.col("left").alias("at"), F.substring("text", F.col("left") + 1, F.col("start") - F.col("left")).alias("side")),
-        F.struct(F.col("right").alias("at"), F.substring("text", F.col("right") + 1, F.lit(CONTEXT_CHARS)).alias("side")))))
+        F.struct(F.col("right").alias("at"), F.substring("text", F.col("right") + 1, F.lit(CONTEXT_CHARS)).alias("side"))))) \
+        .write.parquet(f"{folder}/sides")
+    sides = docs.sparkSession.read.parquet(f"{folder}/sides")
     words = sides.select("key", "value", "at", "side", F.explode(_matches(F.col("side"), WORD, 4, "term")).alias("word"))
     words = words.where("word.start > 0").withColumn("term", F.xxhash64(F.lower("word.value")))
     pairs = words.groupBy("value", "term").agg(F.count_distinct(F.xxhash64("side")).alias("together")) \
         .where(F.col("together") >= LEAST_CONTEXTS)
-    values = near.groupBy("value").agg(F.count_distinct("key").alias("with_value"))
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
+    among = pairs.select("term").distinct()
+    among = F.broadcast(among) if pairs.count() <= BROADCAST_PAIRS else among
+    values = sides.groupBy("value").agg(F.count_distinct("key").alias("with_value"))
     total = F.lit(float(max(2, docs.count())))
-    telling = pairs.join(document_frequencies(docs, text_col), "term").join(values, "value").withColumn(
+    telling = pairs.join(document_frequencies(docs, text_col, among), "term").join(values, "value").withColumn(
         "disclosure", F.log(total * F.col("together") / (F.col("docs") * F.col("with_value")))
         / F.greatest(F.log(total / F.col("with_value")), F.lit(0.1))).where(F.col("disclosure") >= GENERALISE)
     return words.join(telling.select("value", "term", "disclosure"), ["value", "term"]).groupBy("key").agg(
