@@ -64,6 +64,8 @@ def run_detection_service(spark: SparkSession, tables_dir: str, out_dir: str | N
         producer.join(timeout_s)
         if "error" in produced:
             raise produced["error"]
+        if producer.is_alive():
+            raise TimeoutError("the feed was not published in time")
         deadline = time.monotonic() + timeout_s
         while consumer.file_log().count() < produced.get("chunks", 0):
             if query.exception() is not None:

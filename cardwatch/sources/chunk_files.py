@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from cardwatch.sources.columns import typed
 
 # Columns read per record by the streaming consumer, whose schema is fixed before any
-# file is seen; wider files are reported as unusable rather than truncated. Batch reads
-# size the width from the files' header lines instead. Parsing cost grows with the width.
-MAX_COLUMNS = 24
+# file is seen; it reads wider files again at their full width. Batch reads size the width
+# from the files' header lines. Parsing cost grows with the width.
+STREAM_COLUMNS = 24
 
 # Most files whose per-file table (path, first id, column positions) is broadcast to the
 # records; the file count comes from the file listing, so no data is read to check it.
@@ -69,11 +69,12 @@ def header_width(spark: SparkSession, paths: list[str], recursive: bool = False)
 
 
 def read_raw_records(spark: SparkSession, paths: str | list[str], recursive: bool = False,
-                     width: int | None = None) -> DataFrame:
+                     width: int | None = None, empty_text: bool = False) -> DataFrame:
     """Every CSV record of the files as (file_path, _id, fields array<string>).
 
     ``fields`` holds ``width`` fields plus one more that is set only for rows wider than
-    that; by default ``width`` is the widest header line of the files.
+    that; by default ``width`` is the widest header line of the files. With ``empty_text``
+    quoted empty fields stay apart from nulls.
     """
     paths = paths if isinstance(paths, list) else [paths]
     if width is None:
@@ -81,13 +82,17 @@ def read_raw_records(spark: SparkSession, paths: str | list[str], recursive: boo
     reader = spark.read.schema(raw_schema(width + 1)).options(**RAW_READ_OPTIONS)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return raw_records(reader.csv(paths), width)
+    if not empty_text:
+        return raw_records(reader.csv(paths), width)
+    records = raw_records(reader.option("emptyValue", EMPTY_TEXT_MARK).csv(paths), width)
+    return records.withColumn("fields", restore_empty_text(F.col("fields")))
 
 
 def few_files(df: DataFrame) -> bool:
-    """True when ``df`` reads at most MAX_BROADCAST_FILES files, by its file listing."""
+    """True when ``df`` is known to read at most MAX_BROADCAST_FILES files, by its file
+    listing; a streaming micro-batch lists none, which says nothing."""
     try:
-        return len(df.inputFiles()) <= MAX_BROADCAST_FILES
+        return 0 < len(df.inputFiles()) <= MAX_BROADCAST_FILES
     except Exception:
         return False
 
@@ -106,6 +111,7 @@ def raw_records(raw: DataFrame, width: int) -> DataFrame:
     fields = F.array(*[F.col(f"_c{i}") for i in range(width + 1)])
     return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("_id"),
         fields.alias("fields"),
     )
@@ -115,7 +121,8 @@ def file_headers(records: DataFrame, *extra: Column) -> DataFrame:
     """One row per non-empty file: file_path, columns (header names), too_wide, _first,
     records, and any ``extra`` per-file aggregates.
 
-    columns keeps the header's names in order with trailing empty cells dropped;
+    columns keeps the header's names in place, an unnamed column being the empty name, with
+    trailing empty cells dropped;
     records is the number of data records after the header.
     """
     per_file = records.groupBy("file_path").agg(
@@ -125,7 +132,10 @@ def file_headers(records: DataFrame, *extra: Column) -> DataFrame:
         *extra,
     )
     # The last field is the overflow field: set only when the header is wider than read.
-    header = F.filter(F.slice(F.col("_header"), 1, F.size("_header") - 1), lambda x: x.isNotNull())
+    cells = F.slice(F.col("_header"), 1, F.size("_header") - 1)
+    empty_end = F.array_position(F.transform(F.reverse(cells), lambda x: x.isNotNull()), True) - 1
+    named = F.when(empty_end < 0, 0).otherwise(F.size(cells) - empty_end).cast("int")
+    header = F.transform(F.slice(cells, F.lit(1), named), lambda x: F.coalesce(x, F.lit("")))
     return per_file.select(
         "file_path",
         F.transform(header, _clean_name).alias("columns"),

@@ -14,7 +14,7 @@ from cardwatch.schemas import STORED_DETECTION_COLUMNS
 # Column types used when Spark creates the detections table.
 DETECTION_COLUMN_TYPES = (
     "detection_id VARCHAR(50), pattern_id VARCHAR(20), action_type VARCHAR(50), "
-    "customer_name VARCHAR(100), merchant_id VARCHAR(50)"
+    "customer_name VARCHAR(1000), merchant_id VARCHAR(50)"
 )
 
 

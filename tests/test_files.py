@@ -11,6 +11,7 @@ from cardwatch.schemas import FEED_COLUMNS, STORED_DETECTION_SCHEMA
 from cardwatch.sinks import files as sinks
 from cardwatch.sources.columns import MissingColumnsError
 from cardwatch.sources.csv_feed import read_feed_csv
+from cardwatch.streaming.consumer import ChunkConsumer
 
 HEADER = ",".join(FEED_COLUMNS)
 
@@ -109,3 +110,21 @@ def test_skip_bad_chunks_matches_plain_parse(spark, data_dir):
             status = "missing_columns" if missing else ("header_only" if n == 0 else "ok")
             expected[name] = (status, missing, n)
         assert got == expected, folder
+
+
+def test_unnamed_and_many_columns_keep_values_in_place(spark, scratch):
+    # Made-up chunk files for the test: an unnamed index column first, and 40 columns.
+    row = "1,C_A,30,M,'1',M_X,'2',es_food,10.5,0"
+    inbox = f"{scratch}/inbox"
+    write(inbox, "c1.csv", f",{HEADER}\n7,{row}\n")
+    extra = [f"x{k}" for k in range(30)]
+    write(inbox, "c2.csv", ",".join([*extra, HEADER]) + "\n" + ",".join([*extra, row]) + "\n")
+    expected = (1, "C_A", "30", "M", "'1'", "M_X", "'2'", "es_food", 10.5, 0)
+    batch = scan_chunk_files(spark, inbox).collect()
+    assert sorted(tuple(r) for r in batch) == [("c1", 1, *expected), ("c2", 1, *expected)]
+
+    consumer = ChunkConsumer(spark, inbox, f"{scratch}/consumer", stats=True)
+    consumer.drain()
+    assert {r.status for r in consumer.file_log().collect()} == {"ok"}
+    streamed = consumer.chunk_rows().select("chunk_id", *FEED_COLUMNS).collect()
+    assert sorted(tuple(r) for r in streamed) == [("c1", *expected), ("c2", *expected)]
