@@ -55,7 +55,6 @@ class WordEncoder:
         count = len(self.ends) - 1
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.order = np.concatenate([self.order, np.arange(count, count + len(hashes))])[order]
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.order = np.insert(self.order, at, np.arange(count, count + len(hashes)))

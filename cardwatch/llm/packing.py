@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -153,18 +154,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
         "source string, sequence_id long, offset long").withColumnRenamed("id", id_col)
 
 
-def _word_tokenizer(path: str):
-    """Ids of single words, for tokenizers that split at white space and drop it."""
+@cache
+def _word_encoder(path: str) -> WordEncoder:
+    """Encoder for tokenizers that split at white space and drop it. Its words are kept from
+    one task to the next in the same Python process."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return WordEncoder(read_words, lambda words: [
+        e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def _tokenise(path: str, end_id: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, sent = WordEncoder(read_words, _word_tokenizer(path)), TaskContext.get().partitionId(), {}
+        encoder, part, sent = _word_encoder(path), TaskContext.get().partitionId(), {}
         for batch in (p for whole in batches for p in slices(whole, "text")):
             starts, queues = [], batch.column("queue").to_pylist()
             ids, offsets = encoder.encode(batch.column("text"), [end_id])
