@@ -9,6 +9,7 @@ give one hash. An edit changes the hashes of the subsets it touches and no other
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,13 +40,23 @@ def fingerprint_parts(text: Column, lexicon: list[int]) -> Column:
     """Hashes of the 128 lexicon subsets for a text: 64 that share out all its terms and 64
     that share out a sixteenth of them. A text without any term of the lexicon uses all its
     terms; a null or blank text has none, which each subset shows as dots."""
-    terms = distinct_terms(text)
     table = _lookup_table(lexicon)
-    known = F.filter(terms, lambda t: F.array_contains(F.get(table, F.pmod(t, F.lit(max(1, len(lexicon)))).cast("int")), t))
-    used = F.transform(F.array(F.struct(terms.alias("all"), known.alias("known"))),
-                       lambda x: F.sort_array(F.when(F.size(x["known"]) > 0, x["known"]).otherwise(x["all"])))
-    return F.flatten(F.transform(used, lambda t: F.concat(
-        _subset_hashes(t, 8), _subset_hashes(F.filter(t, lambda x: F.pmod(x, F.lit(THINNING)) == 0), 16))))
+
+    def used(terms: Column) -> Column:
+        known = F.filter(terms, lambda t: F.array_contains(
+            F.get(table, F.pmod(t, F.lit(max(1, len(lexicon)))).cast("int")), t))
+        return _with(known, lambda k: F.sort_array(F.when(F.size(k) > 0, k).otherwise(terms)))
+
+    def thinned(terms: Column) -> Column:
+        return F.filter(terms, lambda t: F.pmod(t, F.lit(THINNING)) == 0)
+
+    return _with(distinct_terms(text), lambda terms: _with(used(terms), lambda t: F.concat(
+        _subset_hashes(t, 8), _with(thinned(t), lambda few: _subset_hashes(few, 16)))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _lookup_table(lexicon: list[int]) -> Column:
@@ -63,7 +74,8 @@ def _subset_hashes(terms: Column, bit: int) -> Column:
 
     numbers = F.sequence(F.lit(0), F.lit(PARTS - 1))
     groups = F.transform(numbers, lambda k: part(terms, k, bit))
-    return F.flatten(F.transform(groups, lambda g: F.transform(numbers, lambda k: _hash(part(g, k, bit + 3)))))
+    subsets = F.flatten(F.transform(groups, lambda g: F.transform(numbers, lambda k: part(g, k, bit + 3))))
+    return F.transform(subsets, _hash)
 
 
 def _hash(terms: Column) -> Column:

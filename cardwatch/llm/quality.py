@@ -101,10 +101,11 @@ def score_quality(measured: DataFrame) -> DataFrame:
     voted.groupBy(*votes).agg(F.count("*").alias("_texts")).coalesce(1).write.parquet(counts)
     patterns = spark.read.parquet(counts)
     common, caught, alarms = 0.9, [0.6] * len(votes), [0.05] * len(votes)
+    good = F.col("_good")
+    bad = F.col("_texts") - good
     for _ in range(PASSES):
-        good = _posterior(votes, common, caught, alarms) * F.col("_texts")
-        bad = F.col("_texts") - good
-        row = patterns.agg(
+        weighed = patterns.withColumn("_good", _posterior(votes, common, caught, alarms) * F.col("_texts"))
+        row = weighed.agg(
             F.sum(good), F.sum("_texts"),
             *[F.sum(F.when(cast, share).otherwise(0.0)) for v in votes for cast, share in (
                 (v == -1, bad), (v != 0, bad), (v == -1, good), (v != 0, good))]).first()
@@ -124,12 +125,10 @@ def _between(rate: float, least: float, most: float) -> float:
 
 
 def _posterior(votes: list[Column], common: float, caught: list[float], alarms: list[float]) -> Column:
-    def chance(prior: float, rates: list[float]) -> Column:
-        return reduce(mul, [F.when(v == -1, p).when(v == 1, 1 - p).otherwise(1.0)
-                            for v, p in zip(votes, rates)], F.lit(prior))
-
-    good, bad = chance(common, alarms), chance(1 - common, caught)
-    return good / (good + bad)
+    """Probability that a text is good, from the odds that each vote gives against it."""
+    against = [F.when(v == -1, hit / alarm).when(v == 1, (1 - hit) / (1 - alarm)).otherwise(1.0)
+               for v, hit, alarm in zip(votes, caught, alarms)]
+    return 1 / (1 + reduce(mul, against, F.lit((1 - common) / common)))
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:
