@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import new_work_dir
+
 # Largest number of ranges whose offsets are broadcast to the feed rows; above it
 # the offsets table is joined with a shuffle instead.
 MAX_BROADCAST_RANGES = 1_000_000
@@ -22,9 +24,10 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     One small aggregate (min, max, count of ``order_col``) comes first. When the keys
     fill lo..hi without gaps, the rank is the key minus lo and nothing is shuffled.
 
-    Otherwise the keys are cut into ranges at approximate quantiles, so every range
-    holds about ``count / ranges`` rows however the keys are spread; each range is
-    numbered in its own window and the running sizes of the ranges before it are added.
+    Otherwise the rows are range-partitioned by key, so every range holds about
+    ``count / ranges`` rows however the keys are spread, and stored once in the shared
+    folder, which fixes the ranges. Each is numbered in its own window and the running
+    sizes of the ranges before it are added.
     There are about ``count / rows_per_range`` ranges, at least two per core; that
     number bounds the offsets table, which is broadcast.
     """
@@ -38,7 +41,10 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
         return feed.withColumn(position_col, (F.col(order_col) - F.lit(lo)).cast("bigint"))
     cores = feed.sparkSession.sparkContext.defaultParallelism
     ranges = max(1, min(n, max(-(-n // rows_per_range), 2 * cores)))
-    keyed = feed.withColumn("_range", key_ranges(feed, order_col, ranges))
+    folder = new_work_dir(feed.sparkSession, "feed-ranges")
+    feed.repartitionByRange(ranges, order_col).withColumn("_range", F.spark_partition_id()) \
+        .write.parquet(folder)
+    keyed = feed.sparkSession.read.parquet(folder)
     sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     # One row per non-empty range: at most ``ranges`` rows.
     offsets = sizes.select(
@@ -56,37 +62,6 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     )
 
 
-def key_ranges(feed: DataFrame, order_col: str, ranges: int) -> F.Column:
-    """Range number of each key: the count of approximate quantile cut points at or
-    below it. The cut points (at most ``ranges - 1`` numbers) come from Spark's
-    distributed quantile sketch; the range number never decreases as the key grows.
-    """
-    if ranges <= 1:
-        return F.lit(0).cast("bigint")
-    probabilities = [k / ranges for k in range(1, ranges)]
-    cuts = feed.approxQuantile(order_col, probabilities, 1.0 / (4 * ranges))
-    cuts = sorted(set(int(c) for c in cuts if c is not None))
-    if not cuts:
-        return F.lit(0).cast("bigint")
-    # Number of cut points <= key, by binary search in a sorted literal array.
-    points = F.array(*[F.lit(c).cast("bigint") for c in cuts])
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(max(0, len(cuts).bit_length() - 1))),
-        F.struct(F.lit(0).alias("lo"), F.lit(len(cuts)).alias("hi")),
-        lambda acc, _: F.when(
-            acc["lo"] >= acc["hi"], acc
-        ).otherwise(
-            F.when(
-                F.element_at(points, ((acc["lo"] + acc["hi"]) / 2).cast("int") + 1) <= F.col(order_col),
-                F.struct((((acc["lo"] + acc["hi"]) / 2).cast("int") + 1).alias("lo"), acc["hi"].alias("hi")),
-            ).otherwise(
-                F.struct(acc["lo"].alias("lo"), ((acc["lo"] + acc["hi"]) / 2).cast("int").alias("hi"))
-            )
-        ),
-        lambda acc: acc["lo"].cast("bigint"),
-    )
-
-
 def assign_chunks(feed: DataFrame, chunk_size: int, order_col: str = "seq") -> DataFrame:
     """Add ``chunk_id`` = floor(position / chunk_size), counting every row of the feed."""
     if chunk_size < 1:

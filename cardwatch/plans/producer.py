@@ -11,7 +11,6 @@ from cardwatch.session import new_work_dir
 from cardwatch.settings import DEFAULT_SETTINGS, RuleSettings
 from cardwatch.sinks.files import publish_chunks
 from cardwatch.sinks.tables import append_new
-from cardwatch.sources.chunk_files import file_headers, read_raw_records
 from cardwatch.sources.columns import bind_by_name
 from cardwatch.sources.tables import read_table
 
@@ -29,21 +28,16 @@ def publish_and_register(spark: SparkSession, feed: DataFrame, out_dir: str,
     Files are written first; ledger rows (processed false) are appended afterwards and
     only for chunks not yet registered, so a rerun registers nothing twice.
     Returns (chunk_id, rows, first_seq, last_seq, path) per chunk, as stored in
-    ``out_dir/published``.
+    ``out_dir/published``. ``path`` is the folder that holds the chunk's one file, which is
+    the same after a rerun, while Spark names the file itself anew.
     """
     chunks_dir = f"{out_dir}/input-chunks"
     chunked = assign_chunks(feed, settings.chunk_size)
     publish_chunks(chunked, chunks_dir)
-    headers = file_headers(read_raw_records(spark, chunks_dir, recursive=True)).select(
-        F.regexp_extract("file_path", "chunk_id=([0-9]+)", 1).cast("bigint").alias("chunk_id"),
-        F.col("file_path").alias("path"),
-        F.col("records").alias("rows"),
-    )
-    spans = chunked.groupBy("chunk_id").agg(
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
-    )
     summary_path = f"{out_dir}/published"
-    spans.join(headers, "chunk_id").select("chunk_id", "rows", "first_seq", "last_seq", "path") \
+    chunked.groupBy("chunk_id").agg(
+        F.count("*").alias("rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+    ).withColumn("path", F.concat(F.lit(f"{chunks_dir}/chunk_id="), F.col("chunk_id"))) \
         .write.mode("overwrite").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
     ledger_rows = summary.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cardwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_version(path: str) -> str:
+    """A new folder under ``path`` for one complete result; the newest has the last name.
+
+    Earlier versions stay for jobs that still read them, and none of their files can be
+    taken for part of the new result.
+    """
+    return f"{path}/version-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can open a local path."""
     if path.startswith("file://"):

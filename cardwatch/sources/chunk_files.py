@@ -97,6 +97,19 @@ def few_files(df: DataFrame) -> bool:
         return False
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(path, modification time in ms) of the files without a byte under ``folder``, from a
+    listing of it; hidden files are left out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listing = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while listing.hasNext():
+        file = listing.next()
+        if file.getLen() == 0 and not file.getPath().getName().startswith(("_", ".")):
+            found.append((file.getPath().toUri().toString(), file.getModificationTime()))
+    return found
+
+
 # Read in place of a quoted empty field when empty text must stay apart from null.
 EMPTY_TEXT_MARK = "\u0000"
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.plans import consumer, feed, files, producer, rules, state
+from cardwatch.session import local_path
 from cardwatch.settings import RuleSettings
 
 
@@ -21,6 +22,7 @@ def test_producer_rerun_publishes_same_files_and_registers_nothing_twice(spark,
     for chunk in range(len(first)):
         names = [x for x in os.listdir(f"{scratch}/input-chunks/chunk_id={chunk}") if x.endswith(".csv")]
         assert len(names) == 1
+    assert all(os.path.isdir(local_path(r.s3_path)) for r in ledger.collect())
 
 
 def test_producer_fails_before_writing_when_columns_are_missing(spark, scratch):
@@ -45,8 +47,28 @@ def test_consumer_rerun_stores_nothing_twice(spark, sf001, scratch):
     old = {r.detection_id for r in spark.read.parquet(f"{sf001}/pattern_detections.parquet").collect()}
     assert not old & {r[-1] for r in first}
     assert spark.read.parquet(f"{scratch}/chunk_ledger").filter(~F.col("processed")).count() == 0
-    chunks_with_files = {int(d.split("=")[1]) for d in os.listdir(f"{scratch}/detections") if "=" in d}
-    assert chunks_with_files == {r[0] for r in first}
+    assert _chunks_with_files(f"{scratch}/detections") == {r[0] for r in first}
+
+
+def _chunks_with_files(folder):
+    newest = f"{folder}/{max(os.listdir(folder))}"
+    return {int(d.split("=")[1]) for d in os.listdir(newest) if "=" in d}
+
+
+def test_rerun_with_other_settings_leaves_nothing_old(spark, sf001, scratch):
+    quiet = RuleSettings(merchant_gate=10**12, pair_min_count=10**9, female_floor=10**9)
+    assert files.sink_detections_csv(spark, sf001, out_dir=scratch).count() > 0
+    assert _chunks_with_files(scratch)
+    assert files.sink_detections_csv(spark, sf001, out_dir=scratch, settings=quiet).count() == 0
+    assert not _chunks_with_files(scratch)
+
+
+def test_totals_stay_when_the_chunk_size_changes(spark, sf001, scratch):
+    def totals(size):
+        merged = state.merchant_stats_upsert(spark, sf001, RuleSettings(chunk_size=size), state_dir=scratch)
+        return sorted((r.merchant_id, r.total_transactions) for r in merged.collect())
+
+    assert totals(1000) == totals(7000)
 
 
 def test_backfill_empties_range_chunks_without_detections(spark, sf001, scratch):

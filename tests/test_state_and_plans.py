@@ -99,3 +99,12 @@ def test_positions_with_gaps_equal_dense_ranks(spark):
     dense = spark.createDataFrame([(k,) for k in range(10, 40)], "seq long").repartition(4)
     assert sorted((r.seq, r.position) for r in feed_positions(dense).collect()) == \
         [(k, k - 10) for k in range(10, 40)]
+
+
+def test_positions_of_a_large_feed_with_gaps(spark):
+    from cardwatch.operators.chunking import feed_positions
+
+    # Keys lie densely at first and ever further apart later.
+    feed = spark.range(120_000).select("id", (F.col("id") * F.col("id") + 5).alias("seq"))
+    placed = feed_positions(feed, rows_per_range=10_000)
+    assert placed.count() == 120_000 and placed.filter("position <> id").isEmpty()
