@@ -63,21 +63,20 @@ def ledger_after_consumption(ledger: DataFrame, listing: DataFrame, handled: Dat
                              now: F.Column, prefix: str = "input-chunks/") -> DataFrame:
     """The ledger once the consumer has handled files.
 
-    listing: (key, size_bytes) of the published objects; handled: (key) of files the
-    consumer logged as done. Zero-byte objects hold nothing to do and count as done.
+    listing: (key) of the published objects; handled: (key) of files the consumer logged
+    as done, usable or not.
     Objects get a ledger row if they have none (chunk_id from the key, created_at
     ``now``); rows of handled objects are marked processed; ledger rows naming no
     object keep their values.
     """
-    done = handled.select("key").unionByName(
-        listing.filter(F.col("size_bytes") == 0).select("key")
-    ).distinct().withColumn("_done", F.lit(True))
+    done = handled.select("key").distinct().withColumn("_done", F.lit(True))
     objects = listing.select("key").join(done, "key", "left")
     joined = ledger.join(objects, ledger["s3_path"] == objects["key"], "full_outer")
     return joined.select(
         F.coalesce(F.col("chunk_id"), chunk_name(F.col("key"), prefix)).alias("chunk_id"),
         F.coalesce(F.col("key"), F.col("s3_path")).alias("s3_path"),
         F.when(F.col("key").isNotNull() & F.col("_done"), F.lit(True))
+        .when(F.col("chunk_id").isNull(), F.lit(False))
         .otherwise(F.col("processed")).alias("processed"),
         F.coalesce(F.col("created_at"), now).alias("created_at"),
     )

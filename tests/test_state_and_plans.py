@@ -53,12 +53,12 @@ def test_ledger_after_consumption(spark):
          ("cx", None, True, NOW)],
         "chunk_id string, s3_path string, processed boolean, created_at timestamp")
     listing = spark.createDataFrame([("input-chunks/c1.csv", 10), ("input-chunks/c2.csv", 0),
-                                     ("input-chunks/c3.csv", 5)], "key string, size_bytes long")
-    handled = spark.createDataFrame([("input-chunks/c1.csv",), ("input-chunks/c3.csv",)], "key string")
+                                     ("input-chunks/c3.csv", 5), ("input-chunks/c4.csv", 0)], "key string, size_bytes long")
+    handled = spark.createDataFrame([(f"input-chunks/c{k}.csv",) for k in (1, 2, 3)], "key string")
     got = sorted((r.chunk_id, r.s3_path, r.processed)
                  for r in ledger.ledger_after_consumption(led, listing, handled, F.lit(NOW)).collect())
     assert got == [("c1", "input-chunks/c1.csv", True), ("c2", "input-chunks/c2.csv", True),
-                   ("c3", "input-chunks/c3.csv", True), ("c9", "input-chunks/c9.csv", False),
+                   ("c3", "input-chunks/c3.csv", True), ("c4", "input-chunks/c4.csv", False), ("c9", "input-chunks/c9.csv", False),
                    ("cx", None, True)]
 
 
