@@ -13,11 +13,12 @@ from cardwatch.llm.words import Words, text_bytes
 class WordEncoder:
     """Splits texts with ``read`` and asks ``tokenise`` for the ids of new words only.
 
-    At most ``limit`` words are remembered at a time.
+    ``tokenise`` returns the ids of all words, one after the other, and how many each word
+    has. At most ``limit`` words are remembered at a time.
     """
 
     def __init__(self, read: Callable[[pa.Array], Words],
-                 tokenise: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+                 tokenise: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self.read, self.tokenise, self.limit = read, tokenise, limit
         self._forget()
 
@@ -51,10 +52,10 @@ class WordEncoder:
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         text = data.tobytes()
         words = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = self.tokenise(words)
+        ids, lengths = self.tokenise(words)
         count = len(self.ends) - 1
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.order = np.insert(self.order, at, np.arange(count, count + len(hashes)))

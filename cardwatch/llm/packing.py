@@ -26,6 +26,7 @@ from cardwatch.session import new_work_dir
 
 SHIFT = 16
 BROADCAST_OFFSETS = 100_000
+LINE_WORDS = 64
 
 
 @dataclass
@@ -162,8 +163,21 @@ def _word_encoder(path: str) -> WordEncoder:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    return WordEncoder(read_words, lambda words: [
-        e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def tokenise(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Lines of words are read faster than single words; an id's place in its line says
+        which word it belongs to."""
+        lines = [words[k:k + LINE_WORDS] for k in range(0, len(words), LINE_WORDS)]
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for line, found in zip(lines, tokenizer.encode_batch(
+                [" ".join(line) for line in lines], add_special_tokens=False)):
+            ends = np.cumsum([len(word) + 1 for word in line])
+            begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(line)))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    return WordEncoder(read_words, tokenise)
 
 
 def _tokenise(path: str, end_id: int):
