@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -44,28 +46,38 @@ class PieceModel:
                 self.texts.append(b"" if special else piece.replace(MARK, " ").encode())
                 if not special and MARK not in piece.lstrip(MARK):
                     self.pieces[piece] = (source.get_score(number), number)
-        self.longest = max(map(len, self.pieces))
         self.unknown = min(score for score, _ in self.pieces.values()) - UNKNOWN_PENALTY
+        self.scores = dict.fromkeys(piece[k:] for piece in self.pieces for k in range(len(piece)))
+        self.scores.update((piece, score) for piece, (score, _) in self.pieces.items())
+        self.table = pa.array(self.texts, pa.binary())
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; words start with their spaces."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and how many each has; words start with their spaces.
+
+        Each place is scored from its nearest start backwards, as long as some piece ends in
+        the characters passed.
+        """
         marked = [w.replace(" ", MARK) for w in words]
         result: list[list[int]] = [[]] * len(words)
-        scores, starts, last = [0.0], [0], ""
+        scores, starts, last, endings = [0.0], [0], "", self.scores
         for place in sorted(range(len(marked)), key=marked.__getitem__):
             word = marked[place]
             shared = len(os.path.commonprefix((word, last)))
             del scores[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 best, start = scores[end - 1] + self.unknown, end - 1
-                for begin in range(max(0, end - self.longest), end):
-                    found = self.pieces.get(word[begin:end])
-                    if found and scores[begin] + found[0] > best:
-                        best, start = scores[begin] + found[0], begin
+                for begin in range(end - 1, -1, -1):
+                    part = word[begin:end]
+                    if part not in endings:
+                        break
+                    score = endings[part]
+                    if score is not None and scores[begin] + score >= best:
+                        best, start = scores[begin] + score, begin
                 scores.append(best)
                 starts.append(start)
             result[place], last = self._trace(word, starts), word
-        return result
+        return (np.fromiter(chain.from_iterable(result), np.uint32),
+                np.fromiter(map(len, result), np.int64, len(result)))
 
     def _trace(self, word: str, starts: list[int]) -> list[int]:
         ids, end = [], len(word)
@@ -78,9 +90,30 @@ class PieceModel:
             end = starts[end]
         return ids[::-1]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of the ids, without the space put before every text."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of lists of ids, without the space put before every text; a null list gives
+        an empty text, bytes that are no UTF-8 are replaced."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        pieces = self.table.take(ids.flatten())
+        borders = np.frombuffer(pieces.buffers()[1] or bytes(4), np.int32)[ends]
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)[:borders[-1]]
+        full = np.diff(borders) > 0
+        borders = borders - np.concatenate([[0], np.cumsum(full)])
+        data = np.delete(data, (borders[:-1] + np.cumsum(full) - 1)[full])
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [
+            None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+
+
+@cache
+def _piece_encoder(model: bytes) -> tuple[PieceModel, WordEncoder]:
+    """Model and encoder, kept from one task to the next in the same Python process."""
+    pieces = PieceModel(model)
+    return pieces, WordEncoder(read_spaced_words, pieces.encode_words)
 
 
 def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -95,7 +128,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col:
     kind = rows.select("row").withColumn("ids", F.array().cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(read_spaced_words, PieceModel(model).encode_words)
+        encoder = _piece_encoder(model)[1]
         for batch in (part for whole in batches for part in slices(whole, "text")):
             text = batch.column("text").fill_null("")
             spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(text, ""), "", " "), text, "")
@@ -115,10 +148,10 @@ def decode_ids(docs: DataFrame, model: bytes, ids_col: str = "ids", text_col: st
     kind = rows.select("row").withColumn("text", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = _piece_encoder(model)[0]
         for batch in batches:
-            texts = [pieces.decode(ids.as_py() or []) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pieces.decode(batch.column("ids"))], ["row", "text"])
 
     return rows.mapInArrow(decode, kind).select(
         *[F.col("row")[c].alias(c) for c in kept], F.col("text").alias(text_col))
