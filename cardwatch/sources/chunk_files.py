@@ -5,7 +5,9 @@ reader applies one header to all files, so files are read here without a header,
 wide rows of text, and each file's first record is taken as its header:
 
 * each file is read whole by one task (``multiLine``: quoted fields may span lines), so
-  the ids from ``monotonically_increasing_id`` are consecutive within a file;
+  the ids from ``monotonically_increasing_id`` are consecutive within a file; ids depend on
+  how files are dealt to tasks, so batch reads store the records with their ids once and
+  take headers and rows from there;
 * the smallest id of a file marks its header row; one row per file (header, first id,
   record count) is joined back, and each data row picks its values by header position.
 
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.session import new_work_dir
 from cardwatch.sources.columns import typed
 
 # Columns read per record by the streaming consumer, whose schema is fixed before any
@@ -88,6 +91,17 @@ def read_raw_records(spark: SparkSession, paths: str | list[str], recursive: boo
     return records.withColumn("fields", restore_empty_text(F.col("fields")))
 
 
+def stored_records(records: DataFrame) -> tuple[DataFrame, bool]:
+    """The records written once to the shared folder, and whether they come from few files.
+
+    The files are parsed once, and every later use sees the same ids, whichever executors
+    come or go in between.
+    """
+    folder = new_work_dir(records.sparkSession, "records")
+    records.write.parquet(folder)
+    return records.sparkSession.read.schema(records.schema).parquet(folder), few_files(records)
+
+
 def few_files(df: DataFrame) -> bool:
     """True when ``df`` is known to read at most MAX_BROADCAST_FILES files, by its file
     listing; a streaming micro-batch lists none, which says nothing."""
@@ -192,8 +206,8 @@ def bind_records(records: DataFrame, headers: DataFrame, types: Mapping[str, T.D
 def read_headered_files(spark: SparkSession, paths: str | list[str],
                         types: Mapping[str, T.DataType], recursive: bool = False) -> DataFrame:
     """Read headered CSV files, each bound by its own header, into typed rows."""
-    records = read_raw_records(spark, paths, recursive)
-    return bind_records(records, file_headers(records), types, few_files(records))
+    records, small = stored_records(read_raw_records(spark, paths, recursive))
+    return bind_records(records, file_headers(records), types, small)
 
 
 def header_cells(first_line: Column) -> Column:

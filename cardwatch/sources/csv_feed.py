@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import FEED_TYPES, IMPORTANCE_TYPES
-from cardwatch.sources.chunk_files import bind_records, few_files, file_headers, read_raw_records
+from cardwatch.sources.chunk_files import bind_records, file_headers, read_raw_records, stored_records
 from cardwatch.sources.columns import MissingColumnsError
 
 
@@ -34,7 +34,7 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], recursive: bool =
     Fails naming the missing required columns if any file lacks one. A value that does
     not parse is null; text is kept exactly as written.
     """
-    records = read_raw_records(spark, paths, recursive)
+    records, small = stored_records(read_raw_records(spark, paths, recursive))
     headers = file_headers(records)
     _check_headers(headers, list(FEED_TYPES), "payments CSV")
     # Feed offset of each file: data records of the files before it in name order.
@@ -46,7 +46,6 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], recursive: bool =
             F.lit(0),
         ).alias("_offset"),
     )
-    small = few_files(records)
     bound = bind_records(records, headers, FEED_TYPES, small)
     return bound.join(F.broadcast(offsets) if small else offsets, "file_path").select(
         (F.col("_offset") + F.col("line") - 1).cast("bigint").alias("seq"), *FEED_TYPES.keys()
@@ -55,8 +54,8 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], recursive: bool =
 
 def read_importance_csv(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
     """Customer importance edges from headered CSV files, each bound by its own header."""
-    records = read_raw_records(spark, paths, recursive)
+    records, small = stored_records(read_raw_records(spark, paths, recursive))
     headers = file_headers(records)
     _check_headers(headers, list(IMPORTANCE_TYPES), "customer importance CSV")
-    return bind_records(records, headers, IMPORTANCE_TYPES, few_files(records)).select(
+    return bind_records(records, headers, IMPORTANCE_TYPES, small).select(
         *IMPORTANCE_TYPES.keys())

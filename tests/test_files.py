@@ -42,6 +42,24 @@ def test_each_chunk_file_is_bound_by_its_own_header(spark, scratch):
     }
 
 
+def test_feed_positions_do_not_depend_on_how_files_are_dealt_to_tasks(spark, scratch):
+    # Made-up feed files for the test, of unequal length.
+    d = f"{scratch}/parts"
+    for k in range(12):
+        lines = "".join(f"{k},C_{k}_{n},30,M,'1',M_X,'2',es_food,1,0\n" for n in range(40 * (k % 3) + 1))
+        write(d, f"part_{k:02}.csv", f"{HEADER}\n{lines}")
+    expected = [f"C_{k}_{n}" for k in range(12) for n in range(40 * (k % 3) + 1)]
+    feed = read_feed_csv(spark, d)
+    for tasks in ("1", "5", "12"):
+        spark.conf.set("spark.sql.files.minPartitionNum", tasks)
+        try:
+            for rows in (feed, read_feed_csv(spark, d)):
+                assert [r.customer for r in rows.orderBy("seq").collect()] == expected
+                assert rows.agg(F.max("seq")).first()[0] == len(expected) - 1
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_feed_csv_fails_naming_missing_columns(spark, scratch):
     d = f"{scratch}/feed"
     write(d, "part_0.csv", "step,customer\n1,a\n")
