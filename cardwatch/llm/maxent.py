@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.parcels import PARCELS, pack, shard_count, unpack
-from cardwatch.llm.words import BASE, join_words, mix, read_words, slices
+from cardwatch.llm.words import BASE, mix, read_words, slices
+from cardwatch.session import new_work_dir
 
 CLASSES = 16
 WORD_SLOTS = 1 << 16
@@ -28,6 +29,7 @@ FEATURE_SLOTS = 1 << 13
 PASSES = 3
 SMOOTHING = 20.0
 TABLE_PARTS = 16
+COUNTS = "shard long, hashes binary, numbers binary, words array<long>, tokens array<long>"
 TEXT_END = np.uint64(0x656E64)
 
 
@@ -141,25 +143,26 @@ def _send_counts(ranges: int):
     return send
 
 
-def _total_counts(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Distinct tokens of a hash range with their counts over all shards, and for every
-    entry sent its shard and its token's place."""
-    hashes, counts, sizes = unpack(table)
-    tokens, place = np.unique(hashes, return_inverse=True)
-    return tokens, np.bincount(place, counts, len(tokens)).astype(np.int64), np.repeat(
-        table["shard"].to_numpy(), sizes), place
-
-
-def _return_counts(table: pa.Table) -> pa.Table:
-    tokens, counts, shards, place = _total_counts(table)
-    order = np.argsort(shards, kind="stable")
-    owners, first = np.unique(shards[order], return_index=True)
-    parts = np.split(place[order], first[1:])
-    return pa.table({
-        "shard": pa.array(owners, pa.int64()),
-        "hashes": pa.array([tokens[p].tobytes() for p in parts], pa.binary()),
-        "numbers": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-    })
+def _return_counts(classes: np.ndarray):
+    """Counts over all shards of a hash range's tokens, sent to each shard that holds them;
+    one more row, without a shard, has the distinct and all training tokens of each class."""
+    def send_back(table: pa.Table) -> pa.Table:
+        hashes, counts, sizes = unpack(table)
+        tokens, place = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(place, counts, len(tokens)).astype(np.int64)
+        shards = np.repeat(table["shard"].to_numpy(), sizes)
+        order = np.argsort(shards, kind="stable")
+        owners, first = np.unique(shards[order], return_index=True)
+        parts, own = np.split(place[order], first[1:]), classes[_slot(tokens)]
+        none = [None] * len(parts)
+        return pa.table({
+            "shard": pa.array([*owners.tolist(), None], pa.int64()),
+            "hashes": pa.array([*(tokens[p].tobytes() for p in parts), None], pa.binary()),
+            "numbers": pa.array([*(totals[p].tobytes() for p in parts), None], pa.binary()),
+            "words": pa.array([*none, np.bincount(own, totals > 0, CLASSES).astype(np.int64)], pa.list_(pa.int64())),
+            "tokens": pa.array([*none, np.bincount(own, totals, CLASSES).astype(np.int64)], pa.list_(pa.int64())),
+        })
+    return send_back
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,19 +181,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     classes = _learn_classes(learned)
     weights = _learn_weights(learned, classes)
 
-    def totals(table: pa.Table) -> pa.Table:
-        tokens, counts, _, _ = _total_counts(table)
-        own = classes[_slot(tokens)][counts > 0]
-        return pa.table({"class": np.arange(CLASSES), "words": np.bincount(own, minlength=CLASSES),
-                         "tokens": np.bincount(own, counts[counts > 0], CLASSES).astype(np.int64)})
-
-    parcels = texts.groupBy("shard").applyInArrow(_send_counts(ranges), PARCELS).groupBy("hash_range")
+    folder = new_work_dir(docs.sparkSession, "word-counts")
+    texts.groupBy("shard").applyInArrow(_send_counts(ranges), PARCELS) \
+        .groupBy("hash_range").applyInArrow(_return_counts(classes), COUNTS) \
+        .write.option("compression", "zstd").parquet(folder)
+    stored = docs.sparkSession.read.schema(COUNTS).parquet(folder)
     sizes = np.zeros((2, CLASSES), np.int64)
-    for row in parcels.applyInArrow(totals, "class long, words long, tokens long") \
-            .groupBy("class").agg(F.sum("words").alias("words"), F.sum("tokens").alias("tokens")).collect():
-        sizes[:, row["class"]] = row.words, row.tokens
+    for row in stored.where("shard is null").select(F.posexplode(F.arrays_zip("words", "tokens"))) \
+            .groupBy("pos").agg(F.sum("col.words").alias("words"), F.sum("col.tokens").alias("tokens")).collect():
+        sizes[:, row.pos] = row.words, row.tokens
 
-    counts = parcels.applyInArrow(_return_counts, "shard long, hashes binary, numbers binary")
+    counts = stored.where("shard is not null").select("shard", "hashes", "numbers")
     kind = texts.select("id", "training")
     scored = texts.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(
         _scorer(classes, weights, sizes), kind.selectExpr(
