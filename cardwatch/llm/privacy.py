@@ -3,7 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A word that keeps
 appearing beside one such value discloses it even when the value is gone: the pointwise
 mutual information of word and value, as a share of the value's own information, says how
-far. Words above one threshold are generalised, above a higher one removed.
+far. Words above one threshold are generalised, above a higher one removed, wherever they
+stand in any text.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ BROADCAST_PAIRS = 100_000
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def _matches(text: Column, pattern: str, rank: int, kind: str) -> Column:
+def _matches(text: Column, pattern: str | Column, rank: int, kind: str) -> Column:
     """Spans of the matches of a pattern, from the lengths of the texts between them."""
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                      F.split(text, pattern).alias("gaps"))
@@ -63,41 +64,56 @@ def personal_spans(text: Column) -> Column:
     return F.sort_array(F.filter(F.concat(*found), lambda x: _is_valid(x["kind"], x["value"])))
 
 
-def _disclosing_words(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """Spans of the words near personal values that disclose them, per document key.
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _context(text: Column, hit: Column) -> Column:
+    """What stands around a personal value, without the words that the outer ends cut off."""
+    first = F.greatest(hit["start"] - CONTEXT_CHARS - 1, F.lit(0))
+    left = F.substring(text, first + 1, hit["start"] - first)
+    right = F.substring(text, hit["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+    return F.concat(
+        F.when(first > 0, F.regexp_replace(left, r"^[\p{L}\p{N}]+", "")).otherwise(left), F.lit(" "),
+        F.when(F.length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"[\p{L}\p{N}]+\z", "")).otherwise(right))
+
+
+def _disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """Hashes of the words that disclose a personal value (``term``), and whether to remove them.
 
     ``found`` has the key, the text and its personal spans. Equal contexts count once, so
     copies of a text are no evidence. The contexts are few and stored in the shared folder.
     """
-    near = found.where(F.size("personal") > 0).select("key", "text", F.explode("personal").alias("hit")).select(
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "privacy")
+    found.where(F.size("personal") > 0).select("key", "text", F.explode("personal").alias("hit")).select(
         "key", F.lower(F.regexp_replace("hit.value", "[ ()-]", "")).alias("value"),
-        F.greatest(F.col("hit.start") - CONTEXT_CHARS, F.lit(0)).alias("left"), F.col("hit.start").alias("start"),
-        F.col("hit.end").alias("right"), "text")
-    folder = new_work_dir(docs.sparkSession, "privacy")
-    near.select("key", "value", F.inline(F.array(
-        F.struct(F.col("left").alias("at"), F.substring("text", F.col("left") + 1, F.col("start") - F.col("left")).alias("side")),
-        F.struct(F.col("right").alias("at"), F.substring("text", F.col("right") + 1, F.lit(CONTEXT_CHARS)).alias("side"))))) \
-        .write.parquet(f"{folder}/sides")
-    sides = docs.sparkSession.read.parquet(f"{folder}/sides")
-    words = sides.select("key", "value", "at", "side", F.explode(_matches(F.col("side"), WORD, 4, "term")).alias("word"))
-    words = words.where("word.start > 0").withColumn("term", F.xxhash64(F.lower("word.value")))
-    pairs = words.groupBy("value", "term").agg(F.count_distinct(F.xxhash64("side")).alias("together")) \
-        .where(F.col("together") >= LEAST_CONTEXTS)
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
-    among = pairs.select("term").distinct()
-    among = F.broadcast(among) if pairs.count() <= BROADCAST_PAIRS else among
-    values = sides.groupBy("value").agg(F.count_distinct("key").alias("with_value"))
+        _context(F.col("text"), F.col("hit")).alias("context")).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    contexts.select("value", "context", F.explode(_words(F.col("context"))).alias("word")) \
+        .groupBy("value", F.xxhash64(F.lower("word")).alias("term")) \
+        .agg(F.count_distinct(F.xxhash64("context")).alias("together")) \
+        .where(F.col("together") >= LEAST_CONTEXTS).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    among = _broadcast_few(pairs.select("term").distinct(), pairs)
+    values = contexts.groupBy("value").agg(F.count_distinct("key").alias("with_value"))
     total = F.lit(float(max(2, docs.count())))
-    telling = pairs.join(document_frequencies(docs, text_col, among), "term").join(values, "value").withColumn(
-        "disclosure", F.log(total * F.col("together") / (F.col("docs") * F.col("with_value")))
-        / F.greatest(F.log(total / F.col("with_value")), F.lit(0.1))).where(F.col("disclosure") >= GENERALISE)
-    return words.join(telling.select("value", "term", "disclosure"), ["value", "term"]).groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct(
-            (F.col("at") + F.col("word.start")).alias("start"), F.lit(4).alias("rank"),
-            (F.col("at") + F.col("word.end")).alias("end"),
-            F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("term").alias("kind"),
-            F.col("word.value").alias("value")))).alias("terms"))
+    disclosure = F.log(total * F.col("together") / (F.col("docs") * F.col("with_value"))) \
+        / F.greatest(F.log(total / F.col("with_value")), F.lit(0.1))
+    pairs.join(document_frequencies(docs, text_col, among), "term").join(values, "value") \
+        .groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE) \
+        .select("term", (F.col("disclosure") >= REMOVE).alias("remove")).write.parquet(f"{folder}/terms")
+    terms = spark.read.parquet(f"{folder}/terms")
+    return _broadcast_few(terms, terms)
+
+
+def _broadcast_few(table: DataFrame, counted: DataFrame) -> DataFrame:
+    return F.broadcast(table) if counted.count() <= BROADCAST_PAIRS else table
+
+
+def _spans_of_words(text: Column, words: Column, kind: str) -> Column:
+    """Spans of all places where one of the words stands in the text."""
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(words) > 0, _matches(text, pattern, 4, kind)).otherwise(F.array().cast(SPAN))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,14 +121,21 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     Returns the columns of ``docs`` with the text changed, and ``personal`` (the pattern
     spans) and ``terms`` (the spans of disclosing words, of kind ``term`` if generalised to
-    ``[WORD]`` and ``removed`` if deleted), which replace columns of those names. Spans
-    refer to the input text. A null text stays null. Equal rows are treated alike.
+    ``[WORD]`` and ``removed`` if deleted), which replace columns of those names. Words
+    inside a personal value are no spans of their own. Spans refer to the input text. A null text stays null. Equal rows are treated alike.
     """
     kept = [c for c in docs.columns if c not in ("personal", "terms")]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"),
                        F.xxhash64(id_col, text_col).alias("key")).withColumn("personal", personal_spans(F.col("text")))
-    terms = _disclosing_words(rows.select("key", "text", "personal"), docs, text_col)
-    marked = rows.join(terms, "key", "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPAN)))
+    disclosing = _disclosing_terms(rows.select("key", "text", "personal"), docs, text_col)
+    held = rows.select("key", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")) \
+        .withColumn("term", F.xxhash64(F.lower("word"))).join(disclosing, "term").groupBy("key").agg(
+            F.collect_set(F.when(~F.col("remove"), F.col("word"))).alias("general"),
+            F.collect_set(F.when(F.col("remove"), F.col("word"))).alias("removed"))
+    terms = F.concat(*[_spans_of_words(F.col("text"), F.col(words), kind)
+                       for words, kind in (("general", "term"), ("removed", "removed"))])
+    marked = rows.join(held, "key", "left").withColumn("terms", F.filter(F.sort_array(terms), lambda x: ~F.exists(
+        "personal", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]))))
     clean = _replace(F.col("text"), F.sort_array(F.concat("personal", "terms")))
     return marked.select(*[clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept],
                          "personal", "terms")

@@ -105,6 +105,17 @@ def test_personal_data_is_replaced(docs):
     assert rows[6].text is None and rows[4].spans == ""
 
 
+def test_disclosing_words_go_from_all_texts(spark):
+    # Made-up names and addresses for the test.
+    filler = [(k, f"plain{k} text about nothing") for k in range(100, 400)]
+    texts = [(1, "Wachtmeister: w@x.org"), (2, "Ask Wachtmeister (w@x.org) first. " + "Later on " * 20 + "WACHTMEISTER left."),
+             (3, "Write to Wachtmeister, w@x.org, today"), (4, "Only Wachtmeister knows, not Wachtmeisters.")]
+    rows = {r.doc_id: r for r in sanitise(spark.createDataFrame(texts + filler, "doc_id long, text string")).collect()}
+    assert rows[1].text == "[WORD]: [EMAIL]" and rows[4].text == "Only [WORD] knows, not Wachtmeisters."
+    assert "wachtmeister" not in rows[2].text.lower() and len(rows[2].terms) == 2
+    assert all(rows[k].text == text for k, text in filler)
+
+
 def test_quality_measures(docs, texts):
     rows = {r.doc_id: r for r in score_quality(measure_texts(docs)).collect()}
     for key, text in texts.items():
