@@ -24,7 +24,7 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": r"\.[0-9]+\.", "card": "[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 WORD = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
 CONTEXT_CHARS = 40
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
 BROADCAST_PAIRS = 100_000
@@ -81,25 +81,26 @@ def _context(text: Column, hit: Column) -> Column:
 def _disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """Hashes of the words that disclose a personal value (``term``), and whether to remove them.
 
-    ``found`` has the key, the text and its personal spans. Equal contexts count once, so
-    copies of a text are no evidence. The contexts are few and stored in the shared folder.
+    ``found`` has the text and its personal spans. All counts are of distinct whole texts, so
+    copies of a text weigh nothing, while different texts with one signature line all count.
+    The contexts are few and stored in the shared folder.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "privacy")
-    found.where(F.size("personal") > 0).select("key", "text", F.explode("personal").alias("hit")).select(
-        "key", F.lower(F.regexp_replace("hit.value", "[ ()-]", "")).alias("value"),
+    found.where(F.size("personal") > 0).select("text", F.explode("personal").alias("hit")).select(
+        F.xxhash64("text").alias("holder"), F.lower(F.regexp_replace("hit.value", "[ ()-]", "")).alias("value"),
         _context(F.col("text"), F.col("hit")).alias("context")).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
-    contexts.select("value", "context", F.explode(_words(F.col("context"))).alias("word")) \
+    contexts.select("value", "holder", F.explode(_words(F.col("context"))).alias("word")) \
         .groupBy("value", F.xxhash64(F.lower("word")).alias("term")) \
-        .agg(F.count_distinct(F.xxhash64("context")).alias("together")) \
-        .where(F.col("together") >= LEAST_CONTEXTS).write.parquet(f"{folder}/pairs")
+        .agg(F.count_distinct("holder").alias("together")) \
+        .where(F.col("together") >= LEAST_TEXTS).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     among = _broadcast_few(pairs.select("term").distinct(), pairs)
-    values = contexts.groupBy("value").agg(F.count_distinct("key").alias("with_value"))
-    total = F.lit(float(max(2, docs.count())))
+    values = contexts.groupBy("value").agg(F.count_distinct("holder").alias("with_value"))
+    total = F.lit(float(max(2, docs.select(F.xxhash64(text_col)).distinct().count())))
     disclosure = F.log(total * F.col("together") / (F.col("docs") * F.col("with_value"))) \
         / F.greatest(F.log(total / F.col("with_value")), F.lit(0.1))
-    pairs.join(document_frequencies(docs, text_col, among), "term").join(values, "value") \
+    pairs.join(document_frequencies(docs.select(text_col).distinct(), text_col, among), "term").join(values, "value") \
         .groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE) \
         .select("term", (F.col("disclosure") >= REMOVE).alias("remove")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
@@ -127,7 +128,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     kept = [c for c in docs.columns if c not in ("personal", "terms")]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"),
                        F.xxhash64(id_col, text_col).alias("key")).withColumn("personal", personal_spans(F.col("text")))
-    disclosing = _disclosing_terms(rows.select("key", "text", "personal"), docs, text_col)
+    disclosing = _disclosing_terms(rows.select("text", "personal"), docs, text_col)
     held = rows.select("key", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")) \
         .withColumn("term", F.xxhash64(F.lower("word"))).join(disclosing, "term").groupBy("key").agg(
             F.collect_set(F.when(~F.col("remove"), F.col("word"))).alias("general"),

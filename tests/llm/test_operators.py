@@ -116,6 +116,17 @@ def test_disclosing_words_go_from_all_texts(spark):
     assert all(rows[k].text == text for k, text in filler)
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    # Made-up names and addresses for the test: copied texts, and one signature line in many texts.
+    signature = "\nyours sincerely from the old office, Oberkofler o@x.org, second floor of the left wing, Graz"
+    texts = [f"{start} Wachtmeister w@x.org" for start in ("Ask", "Tell", "Call")] * 50 \
+        + [f"unlike{k} opening of a letter that is long enough{signature}" for k in range(5)] \
+        + [f"plain{k} text about nothing" for k in range(500)]
+    rows = sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    assert not [r.text for r in rows if "Wachtmeister" in r.text or "Oberkofler" in r.text]
+
+
 def test_quality_measures(docs, texts):
     rows = {r.doc_id: r for r in score_quality(measure_texts(docs)).collect()}
     for key, text in texts.items():
