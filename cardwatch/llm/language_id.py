@@ -74,22 +74,24 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def detect_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
                      text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``lang_shares`` to every row of ``docs``.
+    """Add ``lang_pred``, ``score``, ``lang_shares`` and ``explained`` to every row of ``docs``.
 
     ``lang_pred`` is the language with the largest share of the words and ``score`` that
-    share; ``lang_shares`` maps the chosen languages to their shares. A null text, one
-    without a letter, or any text when nothing was learned gives ``und`` with score 0.
+    share; ``lang_shares`` maps the chosen languages to their shares. ``explained`` is the
+    share of the words with letters that some language makes likelier than random letters
+    do, whatever the mixture. A null text, one without a letter, or any text when nothing
+    was learned gives ``und`` with score and ``explained`` 0.
     Columns of those names are replaced, others kept.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "lang_shares")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "lang_shares", "explained")]
     rows = docs.select(F.col(text_col).alias("text"), F.struct(*kept).alias("row"))
     kind = rows.select("row").schema
-    kind.add("lang_pred", "string").add("score", "double").add("shares", ArrayType(DoubleType()))
+    kind.add("lang_pred", "string").add("score", "double").add("shares", ArrayType(DoubleType())).add("explained", "double")
     found = rows.mapInArrow(_detector(languages, model), kind)
     names = F.array(*[F.lit(x) for x in languages]).cast("array<string>")
     return found.select(
         *[F.col("row")[c].alias(c) for c in kept], "lang_pred", "score",
-        F.map_filter(F.map_from_arrays(names, "shares"), lambda _, v: v > 0).alias("lang_shares"))
+        F.map_filter(F.map_from_arrays(names, "shares"), lambda _, v: v > 0).alias("lang_shares"), "explained")
 
 
 def _detector(languages: list[str], model: np.ndarray):
@@ -97,17 +99,19 @@ def _detector(languages: list[str], model: np.ndarray):
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            shares = np.zeros((batch.num_rows, len(languages)))
+            shares, explained = np.zeros((batch.num_rows, len(languages))), np.zeros(batch.num_rows)
             spoken = _has_letter(batch.column("text"))
             if languages and spoken.any():
-                shares = _shares(*_word_odds(batch.column("text"), model)) * spoken[:, None]
+                odds, rows, likely = _word_odds(batch.column("text"), model)
+                shares, explained = _shares(odds, rows) * spoken[:, None], _share_of(likely, rows) * spoken
             top = shares.argmax(axis=1) if languages else np.zeros(batch.num_rows, int)
             score = shares.max(axis=1, initial=0)
             ends = np.arange(batch.num_rows + 1, dtype=np.int32) * len(languages)
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), pa.array(names[np.where(score > 0, top, -1)], pa.string()),
                 pa.array(score), pa.ListArray.from_arrays(pa.array(ends), pa.array(shares.reshape(-1))),
-            ], ["row", "lang_pred", "score", "shares"])
+                pa.array(explained),
+            ], ["row", "lang_pred", "score", "shares", "explained"])
     return detect
 
 
@@ -120,16 +124,27 @@ def _has_letter(column: pa.Array) -> np.ndarray:
     return found
 
 
-def _word_odds(column: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Likelihood of each word under each language, 1 for the best one, and row offsets."""
+def _word_odds(column: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Likelihood of each word under each language, 1 for the best one; row offsets; and
+    whether the best one beats random letters (1 or 0, NaN for a word without letters)."""
     words, slots = read_words(column), trigram_slots(column)
     odds = np.empty((len(model), len(words.starts)), np.float32)
     total = np.zeros(len(slots) + 1)
     for k, table in enumerate(model):
         np.cumsum(table[slots], out=total[1:], dtype=np.float64)
         odds[k] = total[words.ends] - total[words.starts]
-    odds -= odds.max(axis=0, initial=-np.inf)
-    return np.exp(odds) + np.float32(NOISE), words.rows
+    best = odds.max(axis=0, initial=-np.inf)
+    data = LOWER[text_bytes(column)[0]]
+    letters = np.concatenate([[0], np.cumsum((data >= 128) | (data >= 97) & (data <= 122), dtype=np.int32)])
+    likely = np.where(letters[words.ends] > letters[words.starts],
+                      best > (words.starts - words.ends) * np.log(SLOTS), np.nan)
+    return np.exp(odds - best) + np.float32(NOISE), words.rows, likely
+
+
+def _share_of(likely: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Mean of the numbers of each row, without NaN; 0 if there are none."""
+    sums, counts = (np.concatenate([[0], np.cumsum(x)]) for x in (np.nan_to_num(likely), ~np.isnan(likely)))
+    return (sums[rows[1:]] - sums[rows[:-1]]) / np.maximum(counts[rows[1:]] - counts[rows[:-1]], 1)
 
 
 def _shares(odds: np.ndarray, rows: np.ndarray) -> np.ndarray:

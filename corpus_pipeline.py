@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.language_id import UNKNOWN, detect_languages, learn_languages
+from cardwatch.llm.language_id import detect_languages, learn_languages
 from cardwatch.llm.packing import pack_documents
 from cardwatch.llm.privacy import sanitise
 from cardwatch.llm.repeated_passages import cut_repeats
@@ -21,10 +21,13 @@ LEAST_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or without a language that explains half the words."""
+    """Drop documents without letters, and those where the known languages together explain
+    less than half the words. Without labels to learn from, all documents with letters stay."""
     languages, model = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = detect_languages(docs, languages, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(*docs.columns)
+    return found.where(F.col("explained") >= LEAST_SHARE).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

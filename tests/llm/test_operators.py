@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardwatch.llm import parcels
 from cardwatch.llm.fingerprints import fingerprint_parts, likeness
 from cardwatch.llm.language_id import detect_languages, learn_languages
@@ -162,3 +163,17 @@ def test_empty_tables_give_no_rows(docs, operator):
 
 def test_packing_an_empty_table(docs, tokenizers_dir):
     assert pack_documents(docs.limit(0), f"{tokenizers_dir}/word_bpe_49k.json").count() == 0
+
+
+def test_pipeline_keeps_mixed_and_unlabelled_texts(spark):
+    # Made-up sentences for the test.
+    parts = {"en": "the cat and the other thing with that", "fr": "le chat est une belle chose pour nous",
+             "de": "der hund und die katze sind nicht hier"}
+    mixed = " ".join([parts["en"]] * 8 + [parts["fr"]] * 7 + [parts["de"]] * 5)
+    rows = [(k, text, lang) for k, (lang, text) in enumerate(list(parts.items()) * 10)] \
+        + [(100, mixed, None), (101, "12 !", None), (102, "qzxj wvkq xxzq jjqx", None), (103, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(30), 100}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {*range(30), 100, 102}
