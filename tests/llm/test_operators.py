@@ -177,3 +177,8 @@ def test_pipeline_keeps_mixed_and_unlabelled_texts(spark):
     assert kept == {*range(30), 100}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {*range(30), 100, 102}
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark, docs):
+    rows = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in rows) == [1, 4, 5, 6, 7, 8, 9, 11, 12, 13]
