@@ -51,6 +51,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def translate_bytes(column: pa.Array, table: np.ndarray) -> pa.Array:
+    """Texts with every byte replaced by its entry in ``table``, which may only change ASCII
+    characters into others; null texts become empty."""
+    data, offsets = text_bytes(column)
+    return pa.StringArray.from_buffers(
+        len(column), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(table[data]))
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: those of text i are numbers rows[i] to rows[i + 1]."""
