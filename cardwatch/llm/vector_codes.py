@@ -31,7 +31,7 @@ def whole_parts(vectors: np.ndarray, parts: int) -> np.ndarray:
     a length that ``parts`` does not divide."""
     whole = np.clip(np.floor(vectors.astype(np.float64) * SCALE), -LARGEST, LARGEST).astype(np.int64)
     whole = np.pad(whole, ((0, 0), (0, -whole.shape[1] % parts)))
-    return whole.reshape(len(whole), parts, -1).swapaxes(0, 1)
+    return whole.reshape(len(whole), parts, whole.shape[1] // parts).swapaxes(0, 1)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
