@@ -32,7 +32,7 @@ class WaveletTree:
     with a 0 move before those with a 1."""
 
     def __init__(self, values: np.ndarray, symbols: int):
-        self.levels = []
+        self.levels, values = [], values.astype(np.int32)
         for bit in reversed(range(max(1, (symbols - 1).bit_length()))):
             ones = values >> bit & 1
             before = np.concatenate([[0], np.cumsum(ones, dtype=np.int32)])

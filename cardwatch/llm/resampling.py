@@ -23,7 +23,7 @@ from cardwatch.llm.words import LOWER, slices, translate_bytes
 from cardwatch.session import new_work_dir
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-PIECE_CHARS = 16_384
+PIECE_CHARS = 2_000
 TABLE_BYTES = 64
 KNOWN_WORDS = 200_000
 
@@ -63,36 +63,38 @@ class FeatureReader:
         self.split = pre_tokenizers.Split(Regex(SEPARATORS), "removed")
         self.buckets, self.sums, self.shifts = buckets, _WordSums(), _shift_table()
 
-    def words(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+    def words(self, text: str) -> Iterator[tuple[str, tuple[int, int]]]:
         """Words of a text with their offsets. The pre-tokeniser slows down on long texts,
         so they are handed over in pieces that end at a space."""
-        found, start = [], 0
+        start = 0
         while start < len(text):
             end = text.find(" ", start + PIECE_CHARS)
             end = len(text) if end < 0 else end
-            piece = self.split.pre_tokenize_str(text[start:end])
-            found += [(w, (a + start, b + start)) for w, (a, b) in piece] if start else piece
+            for word, (first, last) in self.split.pre_tokenize_str(text[start:end]):
+                yield word, (start + first, start + last)
             start = end
-        return found
 
     def _after(self, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        table = self.shifts
-        return (table[sizes, 0, sums & 255] ^ table[sizes, 1, sums >> 8 & 255]
-                ^ table[sizes, 2, sums >> 16 & 255] ^ table[sizes, 3, sums >> 24])
+        """What CRC sums become when as many bytes follow as ``sizes`` says."""
+        table, left = self.shifts, np.arange(len(sums))
+        while len(left):
+            own, step = sums[left], np.minimum(sizes[left], TABLE_BYTES)
+            sums[left] = (table[step, 0, own & 255] ^ table[step, 1, own >> 8 & 255]
+                          ^ table[step, 2, own >> 16 & 255] ^ table[step, 3, own >> 24])
+            sizes = sizes - TABLE_BYTES
+            left = left[sizes[left] > 0]
+        return sums
 
     def read(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of words of each text, the buckets of its words, and those of its pairs,
         each pair at the place of its second word (what stands at a first word is no pair)."""
-        texts = [self.words(t) for t in translate_bytes(column, LOWER).to_pylist()]
-        counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        words = [w for w, _ in chain.from_iterable(texts)]
-        values = np.fromiter(map(self.sums.__getitem__, words), np.int64, len(words))
+        found = [[self.sums[w] for w, _ in self.words(t)] for t in translate_bytes(column, LOWER).to_pylist()]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        values = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
         sums, sizes = values & 0xFFFFFFFF, values >> 32
-        spaced = self._after(sums[:-1], np.ones(max(0, len(words) - 1), np.int64)) ^ zlib.crc32(b" ")
-        pairs = np.zeros(len(words), np.int64)
-        pairs[1:] = self._after(spaced, np.minimum(sizes[1:], TABLE_BYTES)) ^ sums[1:]
-        for k in np.flatnonzero(sizes[1:] > TABLE_BYTES) + 1:
-            pairs[k] = zlib.crc32(words[k].encode(), int(spaced[k - 1]))
+        pairs = np.zeros_like(sums)
+        spaced = self._after(sums[:-1].copy(), np.ones_like(sums[:-1])) ^ zlib.crc32(b" ")
+        pairs[1:] = self._after(spaced, sizes[1:]) ^ sums[1:]
         return counts, sums % self.buckets, pairs % self.buckets
 
 
