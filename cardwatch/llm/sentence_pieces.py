@@ -116,28 +116,32 @@ def _piece_encoder(model: bytes) -> tuple[PieceModel, WordEncoder]:
     return pieces, WordEncoder(read_spaced_words, pieces.encode_words)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add the piece ids of each whole text to ``docs`` as an array.
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids",
+                 restored_col: str | None = None) -> DataFrame:
+    """Add the piece ids of each whole text to ``docs`` as an array, and with ``restored_col``
+    whether decoding them gives the text back (null counts as empty).
 
     A space goes before every text that is not empty, as the models expect. Empty and null
-    texts have no ids. A column named ``ids_col`` is replaced, others are kept. The mark
+    texts have no ids. Columns of the added names are replaced, others are kept. The mark
     character itself reads as a space, as in the models.
     """
-    kept = [c for c in docs.columns if c != ids_col]
+    kept = [c for c in docs.columns if c not in (ids_col, restored_col)]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"))
-    kind = rows.select("row").withColumn("ids", F.array().cast("array<int>")).schema
+    kind = rows.select("row").withColumn("ids", F.array().cast("array<int>")).withColumn("restored", F.lit(True)).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _piece_encoder(model)[1]
+        pieces, encoder = _piece_encoder(model)
         for batch in (part for whole in batches for part in slices(whole, "text")):
             text = batch.column("text").fill_null("")
             spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(text, ""), "", " "), text, "")
             ids, offsets = encoder.encode(spaced, [])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(
-                pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))], ["row", "ids"])
+            ids = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))
+            restored = pc.equal(pieces.decode(ids), text) if restored_col else pa.nulls(len(ids), pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), ids, restored], ["row", "ids", "restored"])
 
     return rows.mapInArrow(encode, kind).select(
-        *[F.col("row")[c].alias(c) for c in kept], F.col("ids").alias(ids_col))
+        *[F.col("row")[c].alias(c) for c in kept], F.col("ids").alias(ids_col),
+        *([F.col("restored").alias(restored_col)] if restored_col else []))
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -161,6 +165,5 @@ def encoded_documents(spark, tables_dir: str) -> DataFrame:
     """Piece ids of all documents, and whether decoding them gives the text back."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    return decode_ids(encode_texts(docs, model), model).select(
-        "doc_id", F.size("ids").alias("n_tokens"), "ids",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+    return encode_texts(docs, model, restored_col="restored").select(
+        "doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")
