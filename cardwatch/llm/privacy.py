@@ -22,7 +22,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": r"\.[0-9]+\.", "card": "[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
-WORD = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
+WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?![\p{L}\p{N}])"
 CONTEXT_CHARS = 40
 LEAST_TEXTS = 3
 GENERALISE = 0.8
@@ -78,6 +78,12 @@ def _context(text: Column, hit: Column) -> Column:
         F.when(F.length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"[\p{L}\p{N}]+\z", "")).otherwise(right))
 
 
+def _disclosure(total: Column) -> Column:
+    """How much of a value's own information a word beside it gives away."""
+    return F.log(total * F.col("together") / (F.col("docs") * F.col("with_value"))) \
+        / F.greatest(F.log(total / F.col("with_value")), F.lit(0.1))
+
+
 def _disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """Hashes of the words that disclose a personal value (``term``), and whether to remove them.
 
@@ -90,18 +96,19 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataF
         F.xxhash64("text").alias("holder"), F.lower(F.regexp_replace("hit.value", "[ ()-]", "")).alias("value"),
         _context(F.col("text"), F.col("hit")).alias("context")).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
-    contexts.select("value", "holder", F.explode(_words(F.col("context"))).alias("word")) \
-        .groupBy("value", F.xxhash64(F.lower("word")).alias("term")) \
-        .agg(F.count_distinct("holder").alias("together")) \
-        .where(F.col("together") >= LEAST_TEXTS).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    among = _broadcast_few(pairs.select("term").distinct(), pairs)
     values = contexts.groupBy("value").agg(F.count_distinct("holder").alias("with_value"))
     total = F.lit(float(max(2, docs.select(F.xxhash64(text_col)).distinct().count())))
-    disclosure = F.log(total * F.col("together") / (F.col("docs") * F.col("with_value"))) \
-        / F.greatest(F.log(total / F.col("with_value")), F.lit(0.1))
-    pairs.join(document_frequencies(docs.select(text_col).distinct(), text_col, among), "term").join(values, "value") \
-        .groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE) \
+    words = contexts.select("value", "holder", F.explode(_words(F.col("context"))).alias("word")) \
+        .select("value", "holder", F.xxhash64(F.lower("word")).alias("term"))
+    # A word stands in at least as many texts as contexts hold it; common words end here.
+    words.groupBy("value", "term").agg(F.count_distinct("holder").alias("together")) \
+        .where(F.col("together") >= LEAST_TEXTS).join(values, "value") \
+        .join(words.groupBy("term").agg(F.count_distinct("holder").alias("docs")), "term") \
+        .where(_disclosure(total) >= GENERALISE).drop("docs").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    among = _broadcast_few(pairs.select("term").distinct(), pairs)
+    pairs.join(document_frequencies(docs.select(text_col).distinct(), text_col, among), "term") \
+        .groupBy("term").agg(F.max(_disclosure(total)).alias("disclosure")).where(F.col("disclosure") >= GENERALISE) \
         .select("term", (F.col("disclosure") >= REMOVE).alias("remove")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
     return _broadcast_few(terms, terms)

@@ -77,8 +77,8 @@ def test_schedule_keeps_target_proportions():
 def test_pieces_decode_to_the_text(docs, tokenizers_dir):
     with open(f"{tokenizers_dir}/piece_bpe_32k.model", "rb") as file:
         model = file.read()
-    rows = decode_ids(encode_texts(docs, model), model).collect()
-    assert len(rows) == docs.count() and all(r.decoded == (r.text or "") for r in rows)
+    rows = decode_ids(encode_texts(docs, model, restored_col="lang"), model).collect()
+    assert len(rows) == docs.count() and all(r.lang and r.decoded == (r.text or "") for r in rows)
 
 
 def test_languages_and_mixtures(spark):
@@ -106,6 +106,15 @@ def test_personal_data_is_replaced(docs):
     assert rows[6].text is None and rows[4].spans == ""
 
 
+def test_two_letter_names_disclose_too(spark):
+    # Made-up names and addresses for the test.
+    texts = [f"{start} Wu w@x.org or the office" for start in ("Ask", "Tell", "Call")] \
+        + [f"Write to y{k}@x.org or the office" for k in range(50)] + [f"plain{k} or text" for k in range(300)]
+    rows = sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.text for r in rows if r.terms) == [f"{start}  [EMAIL] or the office" for start in ("Ask", "Call", "Tell")]
+    assert sum("or the office" in r.text for r in rows) == 53
+
+
 def test_disclosing_words_go_from_all_texts(spark):
     # Made-up names and addresses for the test.
     filler = [(k, f"plain{k} text about nothing") for k in range(100, 400)]
