@@ -7,7 +7,7 @@ size, each range is numbered on its own, and the ranges' running sizes are added
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.session import new_work_dir
@@ -39,12 +39,19 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     lo, hi, n = int(bounds["lo"]), int(bounds["hi"]), int(bounds["n"])
     if hi - lo + 1 == n:
         return feed.withColumn(position_col, (F.col(order_col) - F.lit(lo)).cast("bigint"))
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    ranges = max(1, min(n, max(-(-n // rows_per_range), 2 * cores)))
-    folder = new_work_dir(feed.sparkSession, "feed-ranges")
-    feed.repartitionByRange(ranges, order_col).withColumn("_range", F.spark_partition_id()) \
+    return number_rows(feed, [F.col(order_col)], n, rows_per_range, position_col)
+
+
+def number_rows(rows: DataFrame, order: list[Column], count: int, rows_per_range: int = 1 << 20,
+                position_col: str = "position") -> DataFrame:
+    """Add the 0-based rank of each of ``count`` rows in ``order`` (no ties), by the ranges
+    that ``feed_positions`` describes."""
+    spark = rows.sparkSession
+    ranges = max(1, min(count, max(-(-count // rows_per_range), 2 * spark.sparkContext.defaultParallelism)))
+    folder = new_work_dir(spark, "feed-ranges")
+    rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()) \
         .write.parquet(folder)
-    keyed = feed.sparkSession.read.parquet(folder)
+    keyed = spark.read.parquet(folder)
     sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     # One row per non-empty range: at most ``ranges`` rows.
     offsets = sizes.select(
@@ -54,7 +61,7 @@ def feed_positions(feed: DataFrame, order_col: str = "seq", rows_per_range: int
     ).fillna(0, subset=["_offset"])
     if ranges <= MAX_BROADCAST_RANGES:
         offsets = F.broadcast(offsets)
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order_col)) - 1
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     return (
         keyed.join(offsets, "_range")
         .withColumn(position_col, (F.col("_offset") + within).cast("bigint"))

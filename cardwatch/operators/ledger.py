@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.chunking import number_rows
+
 
 def pending_chunks(ledger: DataFrame) -> DataFrame:
     """Unprocessed ledger rows, numbered oldest first (null times last, ties by chunk_id).
 
-    The numbering is a global order, so it runs over the pending rows only, whose
-    number is the backlog, not the history.
+    The backlog is cut into ranges of that order, each of which is numbered on its own.
     """
-    pending = ledger.filter(F.col("processed") == F.lit(False))
-    order = Window.orderBy(F.col("created_at").asc_nulls_last(), F.col("chunk_id").asc())
-    return pending.select(
-        "chunk_id", "s3_path", "created_at",
-        F.row_number().over(order).cast("bigint").alias("position"),
-    )
+    pending = ledger.filter(F.col("processed") == F.lit(False)).select("chunk_id", "s3_path", "created_at")
+    order = [F.col("created_at").asc_nulls_last(), F.col("chunk_id").asc()]
+    return number_rows(pending, order, pending.count()).select(
+        "chunk_id", "s3_path", "created_at", (F.col("position") + 1).alias("position"))
 
 
 def pending_chunk_count(ledger: DataFrame) -> DataFrame:

@@ -111,19 +111,29 @@ def few_files(df: DataFrame) -> bool:
         return False
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """(path, modification time in ms) of the files without a byte under ``folder``, from a
-    listing of it; hidden files are left out."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    listing = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-    found = []
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time in ms) of every file under ``folder``, empty ones
+    included. What stands in a hidden folder or has a hidden name is left out: writers keep
+    unfinished files there."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    depth, listing, found = files.makeQualified(root).depth(), files.listFiles(root, True), []
     while listing.hasNext():
         file = listing.next()
-        if file.getLen() == 0 and not file.getPath().getName().startswith(("_", ".")):
-            found.append((file.getPath().toUri().toString(), file.getModificationTime()))
+        path = file.getPath().toUri().toString()
+        inside = path.rsplit("/", file.getPath().depth() - depth)[1:]
+        if not any(name.startswith(("_", ".")) for name in inside):
+            found.append((path, file.getLen(), file.getModificationTime()))
     return found
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(path, modification time in ms) of the files without a byte under ``folder``."""
+    return [(path, modified) for path, size, modified in list_files(spark, folder) if not size]
+
+
 # Read in place of a quoted empty field when empty text must stay apart from null.
 EMPTY_TEXT_MARK = "\u0000"
 
@@ -203,10 +213,10 @@ def bind_records(records: DataFrame, headers: DataFrame, types: Mapping[str, T.D
     )
 
 
-def read_headered_files(spark: SparkSession, paths: str | list[str],
-                        types: Mapping[str, T.DataType], recursive: bool = False) -> DataFrame:
+def read_headered_files(spark: SparkSession, paths: str | list[str], types: Mapping[str, T.DataType],
+                        recursive: bool = False, empty_text: bool = False) -> DataFrame:
     """Read headered CSV files, each bound by its own header, into typed rows."""
-    records, small = stored_records(read_raw_records(spark, paths, recursive))
+    records, small = stored_records(read_raw_records(spark, paths, recursive, empty_text=empty_text))
     return bind_records(records, file_headers(records), types, small)
 
 
