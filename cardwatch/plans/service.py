@@ -1,89 +1,65 @@
-"""The detection service: producer and streaming consumer running together.
+"""The detection service: producer and consumer of the chunk ledger running together.
 
-The producer publishes the payment feed's chunks as files and registers them; the
-consumer's stream picks the files up as they are written and rules them in chunk-number
-order, a chunk that arrives before a lower one waiting for it. The service returns once
-every published chunk has been ruled, then stores the merged merchant totals and the
-ledger with every chunk marked processed.
+The producer publishes the payment feed's chunks as files, some at a time, and registers
+them. The consumer rules registered chunks as they come, in the order of their numbers. The
+service ends once the feed is published and no chunk is pending; started again on the same
+folder after a stop, it finishes what was begun.
 """
 
 from __future__ import annotations
 
 import threading
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import state
 from cardwatch.plans.producer import publish_and_register
+from cardwatch.plans.queue import ChunkQueue
 from cardwatch.schemas import FEED_COLUMNS, FEED_TYPES, LEDGER_SCHEMA
-from cardwatch.session import ensure_folder, new_work_dir
+from cardwatch.session import new_work_dir
 from cardwatch.settings import DEFAULT_SETTINGS, RuleSettings
-from cardwatch.sinks.tables import read_or_empty
 from cardwatch.sources.columns import bind_by_name
 from cardwatch.sources.feed import load_importance
 from cardwatch.sources.tables import read_table
-from cardwatch.streaming.consumer import ChunkConsumer
-
-CHUNK_NUMBER = r"chunk_id=([0-9]+)/"
 
 
 def run_detection_service(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           run: str = "default", settings: RuleSettings = DEFAULT_SETTINGS,
-                          poll: str = "2 seconds", timeout_s: float = 3600.0,
-                          files_per_trigger: int = 4) -> DataFrame:
-    """Chunk, register, detect as a stream and deliver; returns the detections added.
+                          poll_seconds: float = 2.0, chunks_per_step: int = 100) -> DataFrame:
+    """Chunk, register, detect and deliver; returns the detections added.
 
-    ``files_per_trigger`` bounds each micro-batch to that many chunk files."""
+    ``chunks_per_step`` chunks are published at a time. Files, the detections table, merchant
+    totals and the ledger with every chunk marked are kept as ``plans.queue.ChunkQueue`` says,
+    in ``out_dir/consumer``. If either half fails, the other ends after its current step and
+    the error is raised.
+    """
     out_dir = out_dir or new_work_dir(spark, "service")
     feed = bind_by_name(read_table(spark, tables_dir, "payments"), FEED_TYPES, "payments",
                         keep=["seq"], nan_as_null=False).select("seq", *FEED_COLUMNS)
-    stored = read_table(spark, tables_dir, "merchant_stats")
-    chunks_dir = f"{out_dir}/input-chunks"
-    ensure_folder(spark, chunks_dir)
-    consumer = ChunkConsumer(
-        spark, chunks_dir, f"{out_dir}/consumer", importance=load_importance(spark, tables_dir),
-        starting_totals=stored.select("merchant_id", "total_transactions"), settings=settings,
-        run=run, chunk_number=CHUNK_NUMBER, poll=poll, empty_text=True,
-    )
-    query = consumer.start(max_files_per_trigger=files_per_trigger)
-    produced: dict = {}
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(f"{out_dir}/chunk_ledger")
+    queue = ChunkQueue(
+        spark, f"{out_dir}/input-chunks", f"{out_dir}/chunk_ledger", f"{out_dir}/consumer",
+        load_importance(spark, tables_dir), read_table(spark, tables_dir, "merchant_stats"), settings, run,
+        order=[F.col("chunk_id").cast("bigint").asc()], empty_text=True, in_folders=True)
+    first, ended, errors = queue.next_run(), threading.Event(), []
 
     def produce() -> None:
-        # Runs on its own thread; an error is kept and raised on the calling thread.
         try:
-            produced["summary"] = publish_and_register(spark, feed, out_dir, settings)
-            produced["chunks"] = produced["summary"].count()
-        except Exception as exc:
-            produced["error"] = exc
+            publish_and_register(spark, feed, out_dir, settings, chunks_per_step, ended.is_set)
+        except Exception as error:  # raised again by the calling thread
+            errors.append(error)
 
     producer = threading.Thread(target=produce, name="chunk-producer")
     producer.start()
     try:
-        producer.join(timeout_s)
-        if "error" in produced:
-            raise produced["error"]
-        if producer.is_alive():
-            raise TimeoutError("the feed was not published in time")
-        deadline = time.monotonic() + timeout_s
-        while consumer.file_log().count() < produced.get("chunks", 0):
-            if query.exception() is not None:
-                raise query.exception()
-            if time.monotonic() > deadline:
-                raise TimeoutError("consumer did not rule every published chunk in time")
-            query.processAllAvailable()
+        publishing = True
+        while publishing:
+            producer.join(poll_seconds)
+            publishing = producer.is_alive()
+            queue.consume()
     finally:
-        query.stop()
-
-    counts = spark.read.parquet(consumer.layout.counts).select(
-        F.col("ordinal").alias("chunk_id"), "merchant_id", "chunk_count")
-    state.merchant_stats_upsert(stored, counts, F.current_timestamp()) \
-        .write.mode("overwrite").parquet(f"{out_dir}/merchant_stats")
-    ledger = read_or_empty(spark, f"{out_dir}/chunk_ledger", LEDGER_SCHEMA)
-    done = consumer.file_log().select(F.col("chunk_id").alias("_done"))
-    ledger.join(done, ledger["chunk_id"] == done["_done"], "left").select(
-        "chunk_id", "s3_path", (F.col("processed") | F.col("_done").isNotNull()).alias("processed"),
-        "created_at",
-    ).write.mode("overwrite").parquet(f"{out_dir}/chunk_ledger_final")
-    return consumer.detections().withColumn("chunk_id", F.col("chunk_id").cast("bigint"))
+        ended.set()
+        producer.join()
+    if errors:
+        raise errors[0]
+    return queue.detections(first).withColumn("chunk_id", F.col("chunk_id").cast("bigint"))

@@ -26,20 +26,26 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory())
 
 
-def newest_finished(spark: SparkSession, path: str) -> DataFrame | None:
-    """The result that the newest finished attempt stored under ``path``, if there is one."""
+def finished_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished attempt under ``path``, if there is one."""
     for name in reversed(folder_names(spark, path)):
         mark, files = _file_system(spark, f"{path}/{name}/_SUCCESS")
         if files.exists(mark):
-            return spark.read.parquet(f"{path}/{name}")
+            return f"{path}/{name}"
     return None
 
 
+def newest_finished(spark: SparkSession, path: str) -> DataFrame | None:
+    """The result that the newest finished attempt stored under ``path``, if there is one."""
+    found = finished_path(spark, path)
+    return found and spark.read.parquet(found)
+
+
 def stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The result stored under ``path``; made and stored first if no attempt finished it."""
-    found = newest_finished(spark, path)
+    found = finished_path(spark, path)
     if found is None:
         made = make()
-        made.write.parquet(new_version(path))
-        found = newest_finished(spark, path)
-    return found
+        found = new_version(path)
+        made.write.parquet(found)
+    return spark.read.parquet(found)

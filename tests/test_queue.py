@@ -5,7 +5,9 @@ from datetime import datetime, timezone
 import pytest
 
 from cardwatch.plans import queue as queue_module
+from cardwatch.plans.consumer import detect_chunk_patterns
 from cardwatch.plans.queue import ChunkQueue
+from cardwatch.plans.service import run_detection_service
 from cardwatch.schemas import FEED_COLUMNS, MERCHANT_STATS_SCHEMA
 from cardwatch.settings import DEFAULT_SETTINGS
 from cardwatch.sources.chunk_files import list_files
@@ -114,3 +116,12 @@ def test_a_stopped_run_is_finished(spark, inbox, monkeypatch, expected, stop):
 def test_unfinished_files_are_not_listed(spark, inbox):
     names = [path.rsplit("/", 1)[1] for path, _, _ in list_files(spark, str(inbox / "files"))]
     assert sorted(names) == ["a.csv", "b.csv", "c.csv", "empty.csv", "old.csv", "unknown.csv"]
+
+
+def test_service_equals_the_batch_consumer(spark, sf001, scratch):
+    """Every chunk is registered once, and a second start adds nothing."""
+    found = run_detection_service(spark, sf001, scratch, poll_seconds=0.5, chunks_per_step=1)
+    batch = detect_chunk_patterns(spark, sf001)
+    assert sorted(tuple(r) for r in found.select(*KEY).collect()) == sorted(tuple(r) for r in batch.select(*KEY).collect())
+    ledger = spark.read.parquet(f"{scratch}/chunk_ledger")
+    assert ledger.count() == 3 and run_detection_service(spark, sf001, scratch).count() == 0
