@@ -11,6 +11,8 @@ from cardwatch.session import new_work_dir
 from cardwatch.settings import CHILD_RULE, DEFAULT_SETTINGS, UPGRADE_RULE, RuleSettings
 from cardwatch.sinks.steps import stored_once
 from cardwatch.sources.feed import load_importance, load_payments
+from cardwatch.sources.tables import table_path
+from cardwatch.streaming.totals import merchant_days
 
 
 def clean_payment_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,3 +55,12 @@ def detected_customer_risk(spark: SparkSession, tables_dir: str,
     return picked.join(record(load_payments(spark, tables_dir), "customer", "payments"), "customer_name", "left") \
         .join(record(load_importance(spark, tables_dir), "Source", "edges"), "customer_name", "left") \
         .fillna(0).select("action_type", "customer_name", "merchants", "payments", "fraud_payments", "edges", "fraud_edges")
+
+
+def stream_merchant_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily takings and fraud losses of each merchant, from the payments table's files as a
+    stream. With the same ``out_dir`` a later call adds only files that came since."""
+    path = table_path(tables_dir, "payments")
+    # A plain path of a stream must be a folder; a pattern may also match a single file.
+    payments = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    return merchant_days(spark, payments, out_dir or new_work_dir(spark, "merchant-days"))

@@ -60,6 +60,12 @@ def write_chunk_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> No
     _dynamic(df.write.partitionBy("chunk_id")).format(fmt).save(path)
 
 
+def write_chunk_ranges(df: DataFrame, path: str) -> None:
+    """Write ``df`` in files that each hold a range of chunks, in order: readers of some chunks
+    open only their files, and the number of files grows with the rows, not the chunks."""
+    df.repartitionByRange("chunk_id").sortWithinPartitions("chunk_id").write.parquet(path)
+
+
 def _as_text(df: DataFrame) -> DataFrame:
     cols = []
     for c in FEED_COLUMNS:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.plans import consumer, feed, files, producer, rules, state
+from cardwatch.plans import consumer, feed, files, producer, rules, sensitivity, state
 from cardwatch.session import local_path
 from cardwatch.settings import RuleSettings
 
@@ -119,3 +119,20 @@ def test_validate_columns_agrees_with_chunk_status(spark, sf001):
 def test_whole_history_is_one_chunk(spark, sf001):
     got = rules.whole_history_detections(spark, sf001)
     assert {r.chunk_id for r in got.select("chunk_id").distinct().collect()} <= {0}
+
+
+def test_threshold_changes_match_runs_of_their_own(spark, sf001):
+    settings = RuleSettings(chunk_size=20_000, merchant_gate=3_000, pair_min_count=20, female_floor=40)
+    rows = {(r.pattern_id, r.parameter, r.change): tuple(r)[3:]
+            for r in sensitivity.threshold_sensitivity(spark, sf001, settings).collect()}
+    assert len(rows) == 18
+
+    def pairs(job, **changes):
+        return {(r.customer_name, r.merchant_id) for r in job(spark, sf001, settings.with_(**changes)).collect()}
+
+    for rule, name, change, job, changes in (
+            ("PatId1", "G", "half", rules.pattern_upgrade, {"merchant_gate": 1_500}),
+            ("PatId2", "A", "double", rules.pattern_child, {"pair_max_avg": 60.0}),
+            ("PatId3", "S", "half", rules.pattern_gender_gap, {"chunk_size": 10_000})):
+        usual, new = pairs(job), pairs(job, **changes)
+        assert usual != new and rows[rule, name, change] == (len(new), len(new - usual), len(usual - new))
