@@ -2,25 +2,29 @@
 
 Features are built with built-in expressions and Spark ML stages, so training and
 scoring run distributed: the amount (log-scaled, with a missing flag), the hour of day
-from ``step``, and one-hot codes of category, gender, age and merchant. A logistic
-regression gives the score; its fit is deterministic for the same input.
+from ``step``, and hashed codes of category, gender, age and merchant, so that no list of
+merchants is gathered anywhere and unseen ones are scored too. A logistic regression gives
+the score; its fit is deterministic for the same input.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["category", "gender", "age", "merchant"]
 
+# Places for the hashed codes; two codes that share one share a weight.
+CODE_PLACES = 1 << 12
+
 
 def model_features(feed: DataFrame) -> DataFrame:
     """Numeric features derived from feed columns; text columns are kept for encoding."""
-    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    amount = F.when(F.abs("amount") < float("inf"), F.col("amount"))
     return feed.select(
         "*",
         F.log1p(F.greatest(F.coalesce(amount, F.lit(0.0)), F.lit(0.0))).alias("_log_amount"),
@@ -33,19 +37,15 @@ def model_features(feed: DataFrame) -> DataFrame:
 
 
 def fraud_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"_{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"_{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    codes = FeatureHasher(inputCols=[f"_{c}" for c in CATEGORICAL], outputCol="_codes", numFeatures=CODE_PLACES)
     assembler = VectorAssembler(
-        inputCols=["_log_amount", "_amount", "_amount_missing", "_amount_nonpositive", "_hour"]
-        + [f"_{c}_vec" for c in CATEGORICAL],
+        inputCols=["_log_amount", "_amount", "_amount_missing", "_amount_nonpositive", "_hour", "_codes"],
         outputCol="_features",
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_prob",
                             rawPredictionCol="_raw", predictionCol="_pred",
                             regParam=reg_param, maxIter=max_iter, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[codes, assembler, lr])
 
 
 def train_fraud_model(training: DataFrame) -> PipelineModel:

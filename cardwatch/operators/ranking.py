@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.cutoffs import fraction_cutoff
+from cardwatch.operators.prefix import sum_before
 
 GROUP = ["chunk_id", "merchant_id"]
 
 
-def top_fraction_customers(counts: DataFrame, eligible: DataFrame, fraction: float) -> DataFrame:
+def top_fraction_customers(counts: DataFrame, eligible: DataFrame, fraction: float,
+                           any_size: bool = False) -> DataFrame:
     """(chunk_id, merchant_id, customer, count, customer_rank) for eligible merchants.
 
     ``counts`` holds (chunk_id, merchant, customer, count) per customer group, as
@@ -33,7 +35,8 @@ def top_fraction_customers(counts: DataFrame, eligible: DataFrame, fraction: flo
     Ranking goes through the histogram of counts: a small table of (group, count) levels
     tells how many customers rank above each level, so only the levels that reach into
     the top are numbered, each level in a window of its own. A merchant's window is
-    never its whole customer list.
+    never its whole customer list. With ``any_size`` a level may hold any number of
+    customers and is numbered by several tasks.
     """
     keys = eligible.select("chunk_id", F.col("merchant_id").alias("merchant"))
     counts = counts.select("chunk_id", "merchant", "customer", "count").join(
@@ -48,10 +51,10 @@ def top_fraction_customers(counts: DataFrame, eligible: DataFrame, fraction: flo
         .filter(F.col("_above") < F.col("_k"))
         .select(*group, "count", "_above", "_k")
     )
-    within = Window.partitionBy(*group, "count").orderBy(F.col("customer").asc_nulls_last())
+    tied = sum_before(counts.join(levels, [*group, "count"]), [*group, "count"],
+                      [F.col("customer").asc_nulls_last()], F.lit(1), "_tied_before", any_size)
     return (
-        counts.join(levels, [*group, "count"])
-        .withColumn("customer_rank", F.col("_above") + F.row_number().over(within))
+        tied.withColumn("customer_rank", F.col("_above") + F.col("_tied_before") + 1)
         .filter(F.col("customer_rank") <= F.col("_k"))
         .select(
             "chunk_id", F.col("merchant").alias("merchant_id"), "customer", "count",
@@ -89,14 +92,16 @@ def matched_weights(top: DataFrame, importance: DataFrame) -> DataFrame:
     ).drop("customer")
 
 
-def bottom_weight_runs(top: DataFrame, importance: DataFrame, fraction: float) -> DataFrame:
+def bottom_weight_runs(top: DataFrame, importance: DataFrame, fraction: float,
+                       any_size: bool = False) -> DataFrame:
     """Lowest-weight rows of each pool as runs: (chunk_id, merchant_id, Source, Weight,
     first_rank, kept), meaning ranks first_rank .. first_rank + kept - 1.
 
     The pool of m rows is ordered by Weight ascending (null first), then Source; the
     first max(1, floor(m * fraction)) rows are kept. A small per-weight table gives how
     many pooled rows lie below each weight, so the Source order is only taken within
-    one weight of one pool, and only for weights that reach into the kept rows.
+    one weight of one pool, and only for weights that reach into the kept rows; with
+    ``any_size`` by several tasks, however many customers share the weight.
     """
     matched = matched_weights(top, importance)
     by_weight = Window.partitionBy(*GROUP).orderBy(F.col("Weight").asc_nulls_first())
@@ -111,21 +116,20 @@ def bottom_weight_runs(top: DataFrame, importance: DataFrame, fraction: float) -
     )
     on = [matched[c] == weights[f"_w_{c}"] for c in GROUP] + [
         matched["Weight"].eqNullSafe(weights["_w_weight"])]
-    within = Window.partitionBy(*GROUP, "Weight").orderBy(F.col("Source").asc())
-    before = F.col("_below") + F.coalesce(
-        F.sum("copies").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tied = sum_before(matched.join(weights, on), [*GROUP, "Weight"], [F.col("Source").asc()],
+                      F.col("copies"), "_tied_before", any_size)
     return (
-        matched.join(weights, on)
-        .withColumn("_before", before)
+        tied.withColumn("_before", F.col("_below") + F.col("_tied_before"))
         .withColumn("kept", F.least(F.col("copies"), F.col("_k") - F.col("_before")))
         .filter(F.col("kept") > 0)
         .select(*GROUP, "Source", "Weight", (F.col("_before") + 1).alias("first_rank"), "kept")
     )
 
 
-def bottom_fraction_weights(top: DataFrame, importance: DataFrame, fraction: float) -> DataFrame:
+def bottom_fraction_weights(top: DataFrame, importance: DataFrame, fraction: float,
+                            any_size: bool = False) -> DataFrame:
     """(chunk_id, merchant_id, Source, Weight, weight_rank), one row per kept importance row."""
-    runs = bottom_weight_runs(top, importance, fraction)
+    runs = bottom_weight_runs(top, importance, fraction, any_size)
     ranks = F.sequence(F.col("first_rank").cast("int"),
                        (F.col("first_rank") + F.col("kept") - 1).cast("int"))
     return runs.select(*GROUP, "Source", "Weight", F.explode(ranks).alias("weight_rank"))

@@ -63,8 +63,9 @@ def upgrade_runs(summary: DataFrame, importance: DataFrame, settings: RuleSettin
     """Runs of lowest-weight importance rows of eligible merchants' top customers."""
     totals = stats.running_totals_of(stats.merchant_counts_of(summary), starting_totals)
     eligible = stats.eligible_of(totals, settings.merchant_gate)
-    top = ranking.top_fraction_customers(summary, eligible, settings.top_fraction)
-    return ranking.bottom_weight_runs(top, importance, settings.bottom_fraction)
+    whole = settings.chunk_size is None
+    top = ranking.top_fraction_customers(summary, eligible, settings.top_fraction, any_size=whole)
+    return ranking.bottom_weight_runs(top, importance, settings.bottom_fraction, any_size=whole)
 
 
 def upgrade_hits(summary: DataFrame, importance: DataFrame, settings: RuleSettings,

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, ranking
+from cardwatch.operators.chunking import feed_positions
 from cardwatch.plans.rules import all_detections
 from cardwatch.session import new_work_dir
 from cardwatch.settings import CHILD_RULE, DEFAULT_SETTINGS, UPGRADE_RULE, RuleSettings
 from cardwatch.sinks.steps import stored_once
 from cardwatch.sources.feed import load_importance, load_payments
 from cardwatch.sources.tables import table_path
+from cardwatch.streaming.alerts import FraudAlerts
 from cardwatch.streaming.totals import merchant_days
 
 
@@ -60,7 +62,30 @@ def detected_customer_risk(spark: SparkSession, tables_dir: str,
 def stream_merchant_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily takings and fraud losses of each merchant, from the payments table's files as a
     stream. With the same ``out_dir`` a later call adds only files that came since."""
+    return merchant_days(spark, _payment_stream(spark, tables_dir), out_dir or new_work_dir(spark, "merchant-days"))
+
+
+def stream_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fraud scores and alerts for the last third of the payments, streamed from the table's
+    files, by a score learned from the payments delivered before them.
+
+    With the same ``out_dir`` a later call keeps the score and the point from which payments
+    are scored, and adds only files that came since.
+    """
+    out_dir = out_dir or new_work_dir(spark, "fraud-alerts")
+    feed = load_payments(spark, tables_dir)
+
+    def first_streamed() -> DataFrame:
+        places = feed_positions(feed.select("seq"))
+        return places.filter(F.col("position") == F.lit(2 * feed.count() // 3)).select("seq")
+
+    start = stored_once(spark, f"{out_dir}/start", first_streamed).first()
+    start = start["seq"] if start else 0
+    alerts = FraudAlerts(spark, out_dir, feed.filter(F.col("seq") < start))
+    return alerts.drain(_payment_stream(spark, tables_dir).filter(F.col("seq") >= start))
+
+
+def _payment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "payments")
     # A plain path of a stream must be a folder; a pattern may also match a single file.
-    payments = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
-    return merchant_days(spark, payments, out_dir or new_work_dir(spark, "merchant-days"))
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")

@@ -148,9 +148,9 @@ def all_detections(spark: SparkSession, tables_dir: str, settings: RuleSettings
 
 def whole_history_detections(spark: SparkSession, tables_dir: str,
                              settings: RuleSettings = S) -> DataFrame:
-    """The three rules once over the whole feed as a single chunk 0."""
-    return rules.all_detections(whole_feed_rows(spark, tables_dir),
-                                importance(spark, tables_dir), settings, materialize=True)
+    """The three rules once over the whole feed as a single chunk 0, whatever ``chunk_size``."""
+    return rules.all_detections(whole_feed_rows(spark, tables_dir), importance(spark, tables_dir),
+                                settings.with_(chunk_size=None), materialize=True)
 
 
 def detection_records(spark: SparkSession, tables_dir: str, settings: RuleSettings = S) -> DataFrame:

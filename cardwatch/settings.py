@@ -17,7 +17,8 @@ GENDER_GAP_RULE = ("PatId3", "DEI-NEEDED")
 class RuleSettings:
     """Parameters of the chunking and of the three detection rules.
 
-    chunk_size: rows per chunk, in feed order; the last chunk may be short.
+    chunk_size: rows per chunk, in feed order; the last chunk may be short. None when the
+        whole feed is one chunk, whose groups can then be of any size.
     merchant_gate: a merchant takes part in the upgrade rule once its running total
         of rows, including the current chunk, is strictly above this.
     top_fraction: share of a merchant's customer groups kept as its top customers.
@@ -28,7 +29,7 @@ class RuleSettings:
         than this, and strictly fewer female than male customers.
     """
 
-    chunk_size: int = 20_000
+    chunk_size: int | None = 20_000
     merchant_gate: int = 10_000
     top_fraction: float = 0.01
     bottom_fraction: float = 0.01

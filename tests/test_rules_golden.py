@@ -133,7 +133,8 @@ def test_top_customer_weight_from_another_merchant(spark):
     assert (0, "PatId1", "a", "m", 1) in got
 
 
-def test_bottom_fraction_weights_matches_brute_force(spark):
+@pytest.mark.parametrize("any_size", [False, True])
+def test_bottom_fraction_weights_matches_brute_force(spark, any_size):
     import random
 
     rnd = random.Random(7)
@@ -145,7 +146,7 @@ def test_bottom_fraction_weights_matches_brute_force(spark):
     imp = spark.createDataFrame(importance, IMPORTANCE)
     eligible = stats.eligible_merchants(rows, s.merchant_gate)
     top = ranking.top_fraction_customers(stats.customer_counts(rows), eligible, s.top_fraction)
-    got = sorted(tuple(r) for r in ranking.bottom_fraction_weights(top, imp, s.bottom_fraction)
+    got = sorted(tuple(r) for r in ranking.bottom_fraction_weights(top, imp, s.bottom_fraction, any_size)
                  .select("chunk_id", "merchant_id", "weight_rank", "Source", "Weight").collect())
 
     # Plain loops over the same rows.
@@ -159,7 +160,8 @@ def test_bottom_fraction_weights_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
-def test_top_fraction_customers_matches_brute_force(spark):
+@pytest.mark.parametrize("any_size", [False, True])
+def test_top_fraction_customers_matches_brute_force(spark, any_size):
     import random
 
     rnd = random.Random(11)
@@ -172,7 +174,7 @@ def test_top_fraction_customers_matches_brute_force(spark):
         return tuple((x is None, x) for x in r)
 
     got = sorted((tuple(r) for r in ranking.top_fraction_customers(
-        stats.customer_counts(rows), eligible, s.top_fraction).collect()), key=order)
+        stats.customer_counts(rows), eligible, s.top_fraction, any_size).collect()), key=order)
 
     # Plain loops: count per chunk, merchant and customer, then sort and cut.
     from collections import Counter
