@@ -1,10 +1,11 @@
 """Pack tokenised documents into training sequences of a fixed source mixture.
 
-Each source is a queue of tokens. A sequence earns every queue a credit, its target share
-of the sequence; whole tokens are sent and the rest is carried as a deficit. While no queue
-runs dry the sum of all credits so far says where any token goes, so deficits carry over
-sequences and partitions without passing through them one by one. When a queue runs dry the
-others share its part from the next sequence on.
+Each source is a queue of tokens. Every stretch of the packed tokens earns each queue a credit,
+its target share; whole grains of a few tokens are sent and the rest is carried as a deficit. The
+credits so far say where any token goes, so deficits carry over sequences and partitions without
+passing through them one by one. Two queues split their tokens exactly, so more are split in
+halves, again and again: a source of a few tokens in a million is spread as evenly as a large
+one. When a queue runs dry the others share its part from there on.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +26,53 @@ from cardwatch.llm.encoder import WordEncoder
 from cardwatch.llm.words import read_words, slices
 from cardwatch.session import new_work_dir
 
-SHIFT = 16
+GRAINS = 256
+SHARE_UNITS = 1 << 50
 BROADCAST_OFFSETS = 100_000
 LINE_WORDS = 64
 
 
 @dataclass
 class Stretch:
-    """Sequences between two moments at which a queue runs dry."""
+    """Packed tokens between two moments at which a queue runs dry.
 
-    sequence: int
-    count: int
-    sent: list[int]
-    credits: list[int]
-
-    def taken(self, queue: int, sequences: int) -> int:
-        """Tokens of a queue in the first ``sequences`` sequences of the stretch."""
-        return self.place(queue + 1, sequences) - self.place(queue, sequences)
+    ``begin`` tokens, and ``sent`` of each queue, are packed before. ``shares`` are the running
+    sums of the queues' whole-numbered shares. Tokens are dealt in grains of ``grain``.
+    """
 
-    def place(self, queue: int, sequences: int) -> int:
-        return (sequences * self.credits[queue]) >> SHIFT
+    begin: int
+    sent: list[int]
+    shares: list[int]
+    grain: int
+    count: int = 0
+
+    def _halves(self, queue: int) -> Iterator[tuple[bool, int, int]]:
+        """From all queues down to one: is it in the first half, and the shares of both halves."""
+        low, high = 0, len(self.shares) - 1
+        while high - low > 1:
+            middle = (low + high) // 2
+            first, second = self.shares[middle] - self.shares[low], self.shares[high] - self.shares[middle]
+            yield queue < middle, first, second
+            low, high = (low, middle) if queue < middle else (middle, high)
+
+    def find(self, queue: int, token: int) -> int:
+        """Where in the stretch the grain with a token of the queue stands at the earliest."""
+        place = token // self.grain
+        for in_first, first, second in reversed(list(self._halves(queue))):
+            place = ((place + 1) * (first + second) - 1) // first if in_first else place * (first + second) // second
+        return place * self.grain
+
+    def part(self, queue: int, begin: int, end: int) -> tuple[int, int, int]:
+        """First and last token (exclusive) that a queue has between two places of the stretch,
+        and how many tokens of the queues before it are there."""
+        begin, end, before = begin // self.grain, end // self.grain, 0
+        for in_first, first, second in self._halves(queue):
+            low, high = (x * first // max(1, first + second) for x in (begin, end))
+            if in_first:
+                begin, end = low, high
+            else:
+                begin, end, before = begin - low, end - high, before + high - low
+        return begin * self.grain, end * self.grain, before * self.grain
 
 
 @dataclass
@@ -55,64 +84,43 @@ class Schedule:
 
     @classmethod
     def plan(cls, totals: list[int], weights: list[float], size: int) -> Schedule:
-        """Queues hold ``totals`` tokens; ``weights`` are their target proportions."""
-        plan, left, at = cls(size), list(totals), 0
+        """Queues hold ``totals`` tokens; ``weights`` are their target proportions. Queues of
+        weight 0 follow once the others are dry, in proportion to their tokens."""
+        plan, left, begin = cls(size), list(totals), 0
         while any(left):
-            share = [max(w, 1e-9) if n else 0 for w, n in zip(weights, left)]
-            credit = [max(1 << SHIFT, int(s * (size << SHIFT) / sum(share))) if n else 0
-                      for s, n in zip(share, left)]
-            largest = credit.index(max(credit))
-            credit[largest] += (size << SHIFT) - sum(credit)
-            count = 0
-            if credit[largest] >= 1 << SHIFT:
-                count = min(((n - 1) << SHIFT) // c for n, c in zip(left, credit) if n)
-            if count < 1:
-                credit, count = [n << SHIFT for n in _last_fill(left, credit, size)], 1
-            stretch = Stretch(at, count, [t - n for t, n in zip(totals, left)],
-                              [sum(credit[:k]) for k in range(len(credit) + 1)])
+            grain = size // GRAINS if size % GRAINS == 0 and max(left) >= size // GRAINS else 1
+            grains = [n // grain for n in left]
+            stretch = Stretch(begin, [t - n for t, n in zip(totals, left)],
+                              [0, *accumulate(_shares(grains, weights))], grain)
+            stretch.count = min(sum(grains) * grain, *(
+                stretch.find(k, n * grain) for k, n in enumerate(grains) if stretch.shares[k] < stretch.shares[k + 1]))
             plan.stretches.append(stretch)
-            left = [n - stretch.taken(k, count) for k, n in enumerate(left)]
-            at += count
+            left = [n - stretch.part(k, 0, stretch.count)[1] for k, n in enumerate(left)]
+            begin += stretch.count
         return plan
 
     def pieces(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int, int]]:
         """(start, length, sequence, offset) of each piece of a document whose tokens lie at
         ``start`` in its queue."""
         done = 0
-        number = max(k for k, s in enumerate(self.stretches) if s.sent[queue] <= start)
         while done < length:
-            stretch = self.stretches[number]
+            stretch = next(s for s in reversed(self.stretches) if s.sent[queue] <= start + done)
             at = start + done - stretch.sent[queue]
-            credit = stretch.credits[queue + 1] - stretch.credits[queue]
-            k = min((at << SHIFT) // credit if credit else stretch.count, stretch.count)
-            while k and stretch.taken(queue, k) > at:
-                k -= 1
-            while k < stretch.count and stretch.taken(queue, k + 1) <= at:
-                k += 1
-            if k == stretch.count:
-                number += 1
-                continue
-            while done < length and k < stretch.count:
-                begin, end = stretch.taken(queue, k), stretch.taken(queue, k + 1)
-                if end > at:
-                    size = min(end - at, length - done)
-                    offset = stretch.place(queue, k + 1) - stretch.place(queue, k) + at - begin
-                    yield done, size, stretch.sequence + k, offset
-                    done, at = done + size, at + size
-                k += 1
-
-
-def _last_fill(left: list[int], credit: list[int], size: int) -> list[int]:
-    """Tokens for one sequence in which a queue runs dry: credits first, then the room that
-    is left goes to the longest queues."""
-    take, room = [0] * len(left), size
-    for k in sorted(range(len(left)), key=lambda k: left[k]):
-        take[k] = min(left[k], credit[k] >> SHIFT, room)
-        room -= take[k]
-    for k in sorted(range(len(left)), key=lambda k: -left[k]):
-        more = min(room, left[k] - take[k])
-        take[k], room = take[k] + more, room - more
-    return take
+            sequence = (stretch.begin + stretch.find(queue, at)) // self.size
+            begin = max(sequence * self.size - stretch.begin, 0)
+            end = min((sequence + 1) * self.size - stretch.begin, stretch.count)
+            first, last, before = stretch.part(queue, begin, end)
+            size = min(last - at, length - done)
+            yield done, size, sequence, (stretch.begin + begin) % self.size + before + at - first
+            done += size
+
+
+def _shares(left: list[int], weights: list[float]) -> list[int]:
+    """Whole-numbered shares of the queues that still hold something."""
+    total = sum(w for w, n in zip(weights, left) if n)
+    if not total:
+        return left
+    return [max(1, int(w / total * SHARE_UNITS)) if w and n else 0 for w, n in zip(weights, left)]
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = 4096,
@@ -121,8 +129,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
     """Cut the token ids of all documents into pieces that fill sequences of ``size``.
 
     ``tokenizer`` is the path of a tokenizers file; ``end_id`` follows each document.
-    ``weights`` gives each source's proportion of every sequence; by default it is the
-    source's share of all tokens, so all sources last to the end. Returns one row per piece:
+    ``weights`` gives each source's proportion of every sequence; sources without a weight
+    follow once the others are used up. By default the proportion is the source's share of all
+    tokens, so all sources last to the end. Returns one row per piece:
     the id, ``start`` in the document, ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``source``, ``sequence_id`` and ``offset`` in the sequence. Only a last
     sequence can be short. A null or empty text is its end id alone, a null source a queue
@@ -145,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
     names = [r.queue for r in totals]
     share = {f"={name}": w for name, w in (weights or {}).items()}
     plan = Schedule.plan([r.tokens for r in totals], [
-        share.get(r.queue, 0.0) if weights else r.tokens for r in totals], size)
+        share.get(r.queue, 0.0) for r in totals], size)
     if sum(r.parts for r in totals) <= BROADCAST_OFFSETS:
         parts = F.broadcast(parts)
     pieces = tokens.join(parts.select("part", "queue", "before"), ["part", "queue"]).select(

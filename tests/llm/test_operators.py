@@ -1,5 +1,6 @@
 """Text operators against plain Python on small, odd rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -70,8 +71,37 @@ def test_packing_fills_every_sequence_and_loses_no_token(docs, tokenizers_dir):
 
 def test_schedule_keeps_target_proportions():
     plan = Schedule.plan([10_000, 3_000, 50], [1.0, 3.0, 0.01], 100)
-    first = plan.stretches[0]
-    assert [first.taken(k, 10) for k in range(2)] == pytest.approx([249, 747], abs=12)
+    begin, end, _ = zip(*(plan.stretches[0].part(k, 0, 1000) for k in range(3)))
+    assert begin == (0, 0, 0) and end == pytest.approx([249, 748, 2.5], abs=2)
+
+
+@pytest.mark.parametrize(("totals", "weights", "size"), [
+    ([10_000, 3_000, 50, 0, 1, 777], [1.0, 3.0, 0.01, 1.0, 0.0, 0.0], 100), ([40_000, 3, 9_000, 70], [0.0] * 4, 512),
+    ([5_000, 31, 12_345], [0.2, 0.3, 0.5], 256), ([17], [0.0], 4096), ([7] * 700, [0.0] * 700, 256)])
+def test_schedule_places_every_token_once(totals, weights, size):
+    plan, rnd = Schedule.plan(totals, weights, size), random.Random(1)
+    filled = []
+    for queue, total in enumerate(totals):
+        at = 0
+        while at < total:
+            length, done = min(rnd.randint(1, 900), total - at), 0
+            for start, count, sequence, offset in plan.pieces(queue, at, length):
+                assert start == done and count > 0 and 0 <= offset <= size - count
+                filled += range(sequence * size + offset, sequence * size + offset + count)
+                done += count
+            assert done == length
+            at += length
+    assert sorted(filled) == list(range(sum(totals)))
+
+
+def test_small_sources_last_to_the_end():
+    totals = [1_000, 10_000_000] + [2_000] * 5_000
+    plan = Schedule.plan(totals, [0.0] * len(totals), 4096)
+    last = sum(totals) // 4096
+    for queue in (0, 1, 2, 2_500, 5_001):
+        used = [p[2] for p in plan.pieces(queue, 0, totals[queue])]
+        gaps = [b - a for a, b in pairwise([0, *used, last])]
+        assert max(gaps) <= 3 * 16 * sum(totals) / totals[queue] / 4096 + 1
 
 
 def test_pieces_decode_to_the_text(docs, tokenizers_dir):
