@@ -9,6 +9,8 @@ stand in any text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": r"\.[0-9]+\.", "card": "[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?![\p{L}\p{N}])"
+TERM_RANK = len(PATTERNS)
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 1024
 LEAST_TEXTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
@@ -31,18 +35,60 @@ BROADCAST_PAIRS = 100_000
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For every number of a list, all numbers before it merged, or 0. Blocks as long as the
+    root of the list's length are merged first, so long lists take little time."""
+    def merged(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), merge)
+
+    def running(x: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(x))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), size), lambda j: merged(F.slice(x, j * size + 1, size)))
+        return _bind(F.struct(size.alias("size"), blocks.alias("blocks")), lambda y: F.transform(x, lambda _, k: merge(
+            merged(F.slice(y["blocks"], F.lit(1), F.floor(k / y["size"]).cast("int"))),
+            merged(F.slice(x, k - k % y["size"] + 1, k % y["size"])))))
+
+    return _bind(numbers, running)
+
+
+def _add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _blocks(text: Column) -> Column:
+    """The text in blocks, from which ``_part`` takes a part without passing over all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+
+
+def _part(blocks: Column, start: Column, size: Column) -> Column:
+    first, last = (F.floor(x / BLOCK_CHARS).cast("int") for x in (start, start + size))
+    return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % BLOCK_CHARS + 1, size)
+
+
 def _matches(text: Column, pattern: str | Column, rank: int, kind: str) -> Column:
     """Spans of the matches of a pattern, from the lengths of the texts between them."""
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
-                     F.split(text, pattern).alias("gaps"))
+                     F.transform(F.split(text, pattern), F.length).alias("gaps"))
 
-    def span(x: Column, value: Column, k: Column) -> Column:
-        start = F.length(F.array_join(F.slice(x["gaps"], F.lit(1), k + 1), "")) \
-            + F.length(F.array_join(F.slice(x["found"], F.lit(1), k), ""))
+    def span(start: Column, value: Column) -> Column:
         return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(value)).alias("end"),
                         F.lit(kind).alias("kind"), value.alias("value"))
 
-    return F.flatten(F.transform(F.array(parts), lambda x: F.transform(x["found"], lambda v, k: span(x, v, k))))
+    def spans(x: Column) -> Column:
+        steps = F.transform(x["found"], lambda value, k: F.get(x["gaps"], k) + F.length(value))
+        return _bind(_before(steps, _add), lambda before: F.transform(
+            x["found"], lambda value, k: span(F.get(before, k) + F.get(x["gaps"], k), value)))
+
+    return _bind(parts, spans)
 
 
 def _is_valid(kind: Column, value: Column) -> Column:
@@ -68,11 +114,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def _context(text: Column, hit: Column) -> Column:
+def _context(blocks: Column, hit: Column) -> Column:
     """What stands around a personal value, without the words that the outer ends cut off."""
     first = F.greatest(hit["start"] - CONTEXT_CHARS - 1, F.lit(0))
-    left = F.substring(text, first + 1, hit["start"] - first)
-    right = F.substring(text, hit["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+    left = _part(blocks, first, hit["start"] - first)
+    right = _part(blocks, hit["end"], F.lit(CONTEXT_CHARS + 1))
     return F.concat(
         F.when(first > 0, F.regexp_replace(left, r"^[\p{L}\p{N}]+", "")).otherwise(left), F.lit(" "),
         F.when(F.length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"[\p{L}\p{N}]+\z", "")).otherwise(right))
@@ -92,9 +138,10 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataF
     The contexts are few and stored in the shared folder.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "privacy")
-    found.where(F.size("personal") > 0).select("text", F.explode("personal").alias("hit")).select(
-        F.xxhash64("text").alias("holder"), F.lower(F.regexp_replace("hit.value", "[ ()-]", "")).alias("value"),
-        _context(F.col("text"), F.col("hit")).alias("context")).write.parquet(f"{folder}/contexts")
+    hits = _bind(_blocks(F.col("text")), lambda blocks: F.transform("personal", lambda hit: F.struct(
+        F.lower(F.regexp_replace(hit["value"], "[ ()-]", "")).alias("value"), _context(blocks, hit).alias("context"))))
+    found.where(F.size("personal") > 0).select(F.xxhash64("text").alias("holder"), F.explode(hits).alias("hit")) \
+        .select("holder", "hit.*").write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
     values = contexts.groupBy("value").agg(F.count_distinct("holder").alias("with_value"))
     total = F.lit(float(max(2, docs.select(F.xxhash64(text_col)).distinct().count())))
@@ -121,7 +168,7 @@ def _broadcast_few(table: DataFrame, counted: DataFrame) -> DataFrame:
 def _spans_of_words(text: Column, words: Column, kind: str) -> Column:
     """Spans of all places where one of the words stands in the text."""
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    return F.when(F.size(words) > 0, _matches(text, pattern, 4, kind)).otherwise(F.array().cast(SPAN))
+    return F.when(F.size(words) > 0, _matches(text, pattern, TERM_RANK, kind)).otherwise(F.array().cast(SPAN))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,7 +177,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Returns the columns of ``docs`` with the text changed, and ``personal`` (the pattern
     spans) and ``terms`` (the spans of disclosing words, of kind ``term`` if generalised to
     ``[WORD]`` and ``removed`` if deleted), which replace columns of those names. Words
-    inside a personal value are no spans of their own. Spans refer to the input text. A null text stays null. Equal rows are treated alike.
+    inside a personal value are no spans of their own. Spans refer to the input text. A null
+    text stays null. Equal rows are treated alike.
     """
     kept = [c for c in docs.columns if c not in ("personal", "terms")]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"),
@@ -142,26 +190,38 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             F.collect_set(F.when(F.col("remove"), F.col("word"))).alias("removed"))
     terms = F.concat(*[_spans_of_words(F.col("text"), F.col(words), kind)
                        for words, kind in (("general", "term"), ("removed", "removed"))])
-    marked = rows.join(held, "key", "left").withColumn("terms", F.filter(F.sort_array(terms), lambda x: ~F.exists(
-        "personal", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]))))
+    marked = rows.join(held, "key", "left").withColumn("terms", _outside(F.col("personal"), terms))
     clean = _replace(F.col("text"), F.sort_array(F.concat("personal", "terms")))
     return marked.select(*[clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept],
                          "personal", "terms")
 
 
+def _outside(personal: Column, terms: Column) -> Column:
+    """The terms, in order, that do not lie inside a personal value."""
+    def free(x: Column) -> Column:
+        ends = F.transform(x, lambda span: F.when(span["rank"] < TERM_RANK, span["end"]).otherwise(0))
+        return _bind(_before(ends, _larger), lambda covered: F.filter(
+            x, lambda span, k: (span["rank"] == TERM_RANK) & (F.get(covered, k) < span["end"])))
+
+    return F.when(F.size(terms) > 0, _bind(F.sort_array(F.concat(personal, terms)), free)).otherwise(terms)
+
+
 def _replace(text: Column, spans: Column) -> Column:
     label = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[WORD]", "removed": ""}
     labels = F.create_map(*[F.lit(x) for pair in label.items() for x in pair])
 
-    def step(done: Column, x: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, x["start"] - done["at"])
-        return F.when(x["start"] >= done["at"], F.struct(
-            x["end"].alias("at"), F.concat(done["out"], between, labels[x["kind"]]).alias("out"))) \
-            .otherwise(F.struct(F.greatest(done["at"], x["end"]).alias("at"), done["out"].alias("out")))
+    def changed(x: Column) -> Column:
+        def piece(span: Column, k: Column) -> Column:
+            at = F.get(x["done"], k)
+            return F.when(span["start"] >= at, F.concat(
+                _part(x["blocks"], at, span["start"] - at), labels[span["kind"]])).otherwise("")
+
+        rest = F.substring(text, F.array_max(x["spans"]["end"]) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(x["spans"], piece), ""), rest)
 
-    changed = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                          lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, changed).otherwise(text)
+    parts = _bind(spans, lambda x: F.struct(
+        x.alias("spans"), _before(x["end"], _larger).alias("done"), _blocks(text).alias("blocks")))
+    return F.when(F.size(spans) > 0, _bind(parts, changed)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:

@@ -221,3 +221,13 @@ def test_pipeline_keeps_mixed_and_unlabelled_texts(spark):
 def test_pipeline_keeps_one_row_of_each_group(spark, docs):
     rows = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
     assert sorted(r.doc_id for r in rows) == [1, 4, 5, 6, 7, 8, 9, 11, 12, 13]
+
+
+def test_words_inside_personal_values_stay_with_them(spark):
+    # Made-up names and addresses for the test.
+    texts = [f"{start} Oberkofler oberkofler@x.org, then\nOberkofler" for start in ("Ask", "Tell", "Call")] \
+        + [f"plain{k} text, then more" for k in range(300)]
+    rows = sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.text: [(t.start, t.end) for t in r.terms] for r in rows if r.terms}
+    assert found == {f"{start}  [EMAIL], then\n": [(len(start) + 1, len(start) + 11), (len(start) + 35, len(start) + 45)]
+                     for start in ("Ask", "Tell", "Call")}
