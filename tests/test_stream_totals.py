@@ -42,3 +42,13 @@ def test_customers_count_once_per_merchant_and_gender(spark, tmp_path):
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
     rows = merchant_genders(spark, stream, str(tmp_path / "out")).collect()
     assert sorted(map(tuple, rows)) == [("m1", 2, 1), ("m2", 0, 0)]
+
+
+def test_remembered_rows_are_kept_on_disk(spark, tmp_path):
+    inbox, store = str(tmp_path / "in"), "spark.sql.streaming.stateStore.providerClass"
+    _deliver(spark, inbox, _payment(1, "m1", 1.0))
+    before = spark.conf.get(store, None)
+    merchant_days(spark, spark.readStream.schema(SCHEMA).parquet(inbox), str(tmp_path / "out"))
+    assert spark.conf.get(store, None) == before
+    state = tmp_path / "out" / "checkpoint" / "state"
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
