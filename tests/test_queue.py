@@ -1,5 +1,7 @@
 """The ledger's consumer rules pending chunks once, wherever it is stopped."""
 
+import os
+import threading
 from datetime import datetime, timezone
 
 import pytest
@@ -118,6 +120,26 @@ def test_unfinished_files_are_not_listed(spark, inbox):
     assert sorted(names) == ["a.csv", "b.csv", "c.csv", "empty.csv", "old.csv", "unknown.csv"]
 
 
+def test_listing_bears_writers_that_remove_unfinished_folders(spark, tmp_path):
+    """A writer's hidden folders come and go while the folder is listed."""
+    (tmp_path / "done.csv").write_text("a")
+    stopped = threading.Event()
+
+    def write() -> None:
+        while not stopped.is_set():
+            for act in (os.makedirs, os.removedirs):
+                for n in range(20):
+                    act(tmp_path / f".staging-{n}" / "task" / "part")
+
+    writer = threading.Thread(target=write)
+    writer.start()
+    try:
+        assert all(len(list_files(spark, str(tmp_path))) == 1 for _ in range(50))
+    finally:
+        stopped.set()
+        writer.join()
+
+
 def test_service_equals_the_batch_consumer(spark, sf001, scratch):
     """Every chunk is registered once, and a second start adds nothing."""
     found = run_detection_service(spark, sf001, scratch, poll_seconds=0.5, chunks_per_step=1)
