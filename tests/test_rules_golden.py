@@ -160,6 +160,14 @@ def test_bottom_fraction_weights_matches_brute_force(spark, any_size):
     assert got == sorted(expected)
 
 
+def test_pools_take_only_weights_that_can_be_kept(spark):
+    # 150 rows of 150 weights, of which the lowest one is kept, in each of 20 pools.
+    top = spark.range(20).selectExpr("id AS chunk_id", "'m' AS merchant_id", "'a' AS customer")
+    importance = spark.createDataFrame([("a", "t", i / 100, "POS", 0) for i in range(150)], IMPORTANCE)
+    rows = ranking.lowest_weights(top, importance, 0.01).collect()
+    assert sorted((r.chunk_id, r.Weight, r["_k"]) for r in rows) == [(c, 0.0, 1) for c in range(20)]
+
+
 @pytest.mark.parametrize("any_size", [False, True])
 def test_top_fraction_customers_matches_brute_force(spark, any_size):
     import random
