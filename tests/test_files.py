@@ -103,6 +103,13 @@ def test_publish_chunks_one_file_per_chunk_and_rewrite(spark, scratch):
                     (2, 1, 6, "m", 1.0)]
 
 
+def test_chunk_partitions_are_one_file_each(spark, scratch):
+    rows = spark.range(60).selectExpr("id % 3 AS chunk_id", "id AS value").repartition(8)
+    sinks.write_chunk_partitions(rows, f"{scratch}/partitions")
+    files = [f for _, _, names in os.walk(f"{scratch}/partitions/") for f in names if f.endswith(".parquet")]
+    assert len(files) == 3 and spark.read.parquet(f"{scratch}/partitions").count() == 60
+
+
 def test_skip_bad_chunks_matches_plain_parse(spark, data_dir):
     import csv
     import io
