@@ -29,7 +29,7 @@ FEATURE_SLOTS = 1 << 13
 PASSES = 3
 SMOOTHING = 20.0
 TABLE_PARTS = 16
-COUNTS = "shard long, hashes binary, numbers binary, words array<long>, tokens array<long>"
+COUNTS = "shard long, hash_range long, numbers binary, words array<long>, tokens array<long>"
 TEXT_END = np.uint64(0x656E64)
 
 
@@ -144,8 +144,9 @@ def _send_counts(ranges: int):
 
 
 def _return_counts(classes: np.ndarray):
-    """Counts over all shards of a hash range's tokens, sent to each shard that holds them;
-    one more row, without a shard, has the distinct and all training tokens of each class."""
+    """Counts over all shards of a hash range's tokens, sent to each shard that holds them in
+    the order of its own sorted tokens, which are not sent back; one more row, without a
+    shard, has the distinct and all training tokens of each class."""
     def send_back(table: pa.Table) -> pa.Table:
         hashes, counts, sizes = unpack(table)
         tokens, place = np.unique(hashes, return_inverse=True)
@@ -157,7 +158,7 @@ def _return_counts(classes: np.ndarray):
         none = [None] * len(parts)
         return pa.table({
             "shard": pa.array([*owners.tolist(), None], pa.int64()),
-            "hashes": pa.array([*(tokens[p].tobytes() for p in parts), None], pa.binary()),
+            "hash_range": pa.array([table["hash_range"][0].as_py()] * (len(parts) + 1), pa.int64()),
             "numbers": pa.array([*(totals[p].tobytes() for p in parts), None], pa.binary()),
             "words": pa.array([*none, np.bincount(own, totals > 0, CLASSES).astype(np.int64)], pa.list_(pa.int64())),
             "tokens": pa.array([*none, np.bincount(own, totals, CLASSES).astype(np.int64)], pa.list_(pa.int64())),
@@ -191,7 +192,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             .groupBy("pos").agg(F.sum("col.words").alias("words"), F.sum("col.tokens").alias("tokens")).collect():
         sizes[:, row.pos] = row.words, row.tokens
 
-    counts = stored.where("shard is not null").select("shard", "hashes", "numbers")
+    counts = stored.where("shard is not null").select("shard", "hash_range", "numbers")
     kind = texts.select("id", "training")
     scored = texts.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(
         _scorer(classes, weights, sizes), kind.selectExpr(
@@ -204,11 +205,12 @@ def _scorer(classes: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
     in_class = np.log10(sizes.sum(axis=0) + 1)
 
     def score(table: pa.Table, counted: pa.Table) -> pa.Table:
-        known, numbers, _ = unpack(counted)
-        order = np.argsort(known)
-        known, numbers, columns = known[order], numbers[order], []
-        for part in slices(table.select(["text"]), "text"):
-            tokens, rows = _tokens(part.column("text"))
+        parts = [_tokens(part.column("text")) for part in slices(table.select(["text"]), "text")]
+        known = np.unique(np.concatenate([tokens for tokens, _ in parts]))
+        numbers = np.concatenate([np.frombuffer(x.as_buffer(), np.int64)
+                                  for x in counted.sort_by("hash_range")["numbers"]])
+        columns = []
+        for tokens, rows in parts:
             count, own = numbers[np.searchsorted(known, tokens)], classes[_slot(tokens)]
             chance = _class_odds(weights, _features(tokens, rows))[np.arange(len(tokens)), own]
             base = np.log10(count + 1) - np.log10(total + words + 1)

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ import corpus_pipeline
 from cardwatch.llm import parcels
 from cardwatch.llm.fingerprints import fingerprint_parts, likeness
 from cardwatch.llm.language_id import detect_languages, learn_languages
-from cardwatch.llm.maxent import score_texts
+from cardwatch.llm.maxent import _return_counts, score_texts
 from cardwatch.llm.packing import Schedule, pack_documents
+from cardwatch.llm.parcels import pack
 from cardwatch.llm.privacy import sanitise, span_list
 from cardwatch.llm.quality import measure_texts, score_quality
 from cardwatch.llm.repeated_passages import cut_repeats
@@ -130,6 +133,16 @@ def test_model_scores_count_tokens(docs, texts):
     assert all(r.score < 0 for r in rows.values())
 
 
+def test_counts_come_back_without_their_tokens():
+    # Two shards share the token 5; each gets its counts in the order of its own tokens.
+    sent = [pack(pa.table({"shard": [shard]}), np.array(tokens, np.uint64), np.array(counts), 1)
+            for shard, tokens, counts in ((0, [3, 5], [1, 2]), (1, [4, 5, 9], [1, 1, 0]))]
+    rows = _return_counts(np.zeros(1 << 16, int))(pa.concat_tables(sent)).to_pylist()
+    assert {r["shard"]: np.frombuffer(r["numbers"], np.int64).tolist() for r in rows if r["numbers"]} == {
+        0: [1, 3], 1: [1, 3, 0]}
+    assert all(len(r["numbers"] or b"") == sum(isinstance(x, bytes) and len(x) for x in r.values()) for r in rows)
+
+
 def test_personal_data_is_replaced(docs):
     rows = {r.doc_id: r for r in sanitise(docs).withColumn("spans", span_list(F.col("personal"))).collect()}
     assert rows[13].text == "Mail [EMAIL]. or [PHONE]" and rows[13].spans == "email:5:16,phone:21:38"
