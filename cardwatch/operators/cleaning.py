@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.shares import shared_out
 from cardwatch.schemas import FEED_COLUMNS
 
 TEXT_COLUMNS = ["customer", "age", "gender", "zipcodeOri", "merchant", "zipMerchant", "category"]
@@ -26,10 +27,11 @@ def clean_payments(feed: DataFrame) -> DataFrame:
     """Payments with spaces and single quotes taken off both ends of their text, codes in
     upper case and NaN amounts as missing; of equal payments only the first delivery stays.
 
-    Grouping by all columns combines copies before the exchange, however many there are and
-    however far apart. Rows without a merchant are left out; ``unusable_payments`` has them.
+    Grouping by all columns combines copies before they are exchanged by content, however many
+    there are and however far apart. A task holds its distinct payments in memory meanwhile, so
+    the feed is first dealt out in shares of bounded length. Rows without a merchant are left out; ``unusable_payments`` has them.
     """
-    cleaned = feed.select("seq", *[_clean(c).alias(c) for c in FEED_COLUMNS]).filter(F.col("merchant").isNotNull())
+    cleaned = shared_out(feed).select("seq", *[_clean(c).alias(c) for c in FEED_COLUMNS]).filter(F.col("merchant").isNotNull())
     return cleaned.groupBy(*FEED_COLUMNS).agg(F.min("seq").alias("seq")).select("seq", *FEED_COLUMNS)
 
 
