@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.shares import shared_out
 from cardwatch.schemas import FEED_COLUMNS
 
 
@@ -27,10 +28,11 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Groups of feed rows equal in all ten feed columns (null = null, NaN = NaN).
 
     Grouping keeps partial aggregates map-side, so a group of many copies is combined
-    before the shuffle rather than sent whole to one task.
+    before the shuffle rather than sent whole to one task. They hold a task's distinct rows in
+    memory, so the feed is first dealt out in shares of bounded length.
     """
     return (
-        feed.groupBy(*FEED_COLUMNS)
+        shared_out(feed).groupBy(*FEED_COLUMNS)
         .agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),

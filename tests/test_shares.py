@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import cleaning, shares
+from cardwatch.operators import audit, cleaning, shares
 from cardwatch.schemas import FEED_COLUMNS, FEED_TYPES
 
 SCHEMA = "seq bigint, " + ", ".join(f"{c} {FEED_TYPES[c].simpleString()}" for c in FEED_COLUMNS)
@@ -18,7 +18,7 @@ def payments(spark, monkeypatch):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("copies_of", [cleaning.clean_payments])
+@pytest.mark.parametrize("copies_of", [cleaning.clean_payments, audit.duplicate_deliveries])
 def test_copies_are_grouped_in_bounded_shares(payments, copies_of):
     found = copies_of(payments)
     assert "hashpartitioning(seq" in found._jdf.queryExecution().executedPlan().toString()
