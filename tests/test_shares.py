@@ -1,10 +1,14 @@
 """Steps that keep a task's rows in memory give each task a bounded number of them."""
 
+import os
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import audit, cleaning, shares
 from cardwatch.schemas import FEED_COLUMNS, FEED_TYPES
+from cardwatch.sinks.files import publish_chunks
 
 SCHEMA = "seq bigint, " + ", ".join(f"{c} {FEED_TYPES[c].simpleString()}" for c in FEED_COLUMNS)
 
@@ -27,3 +31,10 @@ def test_copies_are_grouped_in_bounded_shares(payments, copies_of):
     assert max(r[0] for r in shared.groupBy(F.spark_partition_id()).count().select("count").collect()) < 40
     first = "seq" if "seq" in found.columns else "first_seq"
     assert sorted(r[first] for r in found.collect()) == list(range(500))
+
+
+def test_chunks_are_published_by_as_many_tasks_as_their_rows_need(payments, scratch):
+    publish_chunks(payments.withColumn("chunk_id", F.floor(F.col("seq") / 20)), scratch)
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".csv")]
+    assert len(files) == 50
+    assert len({re.match("part-([0-9]+)", name)[1] for name in files}) > 20
