@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.shares import shared_out
+
 CATEGORICAL = ["category", "gender", "age", "merchant"]
 
 # Places for the hashed codes; two codes that share one share a weight.
@@ -49,8 +51,14 @@ def fraud_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
 
 
 def train_fraud_model(training: DataFrame) -> PipelineModel:
-    """Fit on rows with a non-null ``fraud`` label."""
-    labelled = model_features(training.filter(F.col("fraud").isNotNull())).withColumn(
+    """Fit on rows with a non-null ``fraud`` label.
+
+    The fit reads all features again in every iteration, and they are many times larger than the
+    stored rows. So the rows are dealt out in shares of bounded length, each in ``seq`` order,
+    which also gives the same sums however the table's files are cut.
+    """
+    used = training.filter(F.col("fraud").isNotNull()).select("seq", "step", "amount", "fraud", *CATEGORICAL)
+    labelled = model_features(shared_out(used).sortWithinPartitions("seq")).withColumn(
         "_label", F.col("fraud").cast("double")
     )
     return fraud_pipeline().fit(labelled)

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import audit, cleaning, shares
+from cardwatch.operators import audit, cleaning, model, shares
 from cardwatch.schemas import FEED_COLUMNS, FEED_TYPES
 from cardwatch.sinks.files import publish_chunks
 
@@ -38,3 +38,12 @@ def test_chunks_are_published_by_as_many_tasks_as_their_rows_need(payments, scra
     files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".csv")]
     assert len(files) == 50
     assert len({re.match("part-([0-9]+)", name)[1] for name in files}) > 20
+
+
+def test_fraud_scores_do_not_depend_on_how_the_table_is_cut(payments, monkeypatch):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 500)
+
+    def scores(training):
+        return {r.seq: r.fraud_score for r in model.score_payments(model.train_fraud_model(training), payments).collect()}
+
+    assert scores(payments.coalesce(1)) == scores(payments.repartition(7, "customer"))
