@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import audit, cleaning, model, shares
 from cardwatch.schemas import FEED_COLUMNS, FEED_TYPES
 from cardwatch.sinks.files import publish_chunks
+from cardwatch.sources.chunk_files import file_headers
 
 SCHEMA = "seq bigint, " + ", ".join(f"{c} {FEED_TYPES[c].simpleString()}" for c in FEED_COLUMNS)
 
@@ -47,3 +48,10 @@ def test_fraud_scores_do_not_depend_on_how_the_table_is_cut(payments, monkeypatc
         return {r.seq: r.fraud_score for r in model.score_payments(model.train_fraud_model(training), payments).collect()}
 
     assert scores(payments.coalesce(1)) == scores(payments.repartition(7, "customer"))
+
+
+def test_conditions_on_headers_are_not_checked_on_every_record(spark):
+    records = spark.range(100).select(
+        F.lit("a.csv").alias("file_path"), F.col("id").alias("_id"), F.array(F.lit("step"), F.lit(None)).alias("fields"))
+    plan = file_headers(records).filter(F.array_contains("columns", "step"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("array_contains") < plan.find("Join")
