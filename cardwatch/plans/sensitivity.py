@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import rules
+from cardwatch.operators import ranking, rules, stats
+from cardwatch.operators.shares import task_count
 from cardwatch.plans.common import importance, rule_rows
 from cardwatch.session import new_work_dir
 from cardwatch.settings import CHILD_RULE, DEFAULT_SETTINGS, GENDER_GAP_RULE, UPGRADE_RULE, RuleSettings
@@ -26,15 +28,34 @@ def _changed(settings: RuleSettings, name: str, factor: float) -> RuleSettings:
     return settings.with_(**{name: type(value)(value * factor)})
 
 
+def _summaries(spark: SparkSession, tables_dir: str, settings: RuleSettings, sizes: set[int]) -> dict[int, DataFrame]:
+    """The feed's customer summary, with ranks, for each chunk size.
+
+    Rows are dealt once, by merchant and by the shortest run of rows that all sizes cut evenly,
+    so every chunk of every size lies in one task. All summaries are stored together.
+    """
+    step, run = math.gcd(*sizes), math.lcm(*sizes)
+    rows = rule_rows(spark, tables_dir, settings.with_(chunk_size=step)).select(
+        F.col("chunk_id").alias("step"), F.floor(F.col("chunk_id") / (run // step)).alias("run"),
+        "customer", "gender", "merchant", "amount")
+    rows = rows.repartition(task_count(rows), "run", "merchant")
+    path = new_work_dir(spark, "customer-summaries")
+    found = [ranking.ranked_customers(stats.customer_summary(
+        rows.withColumn("chunk_id", F.floor(F.col("step") / (size // step))), "run"), "run")
+        .drop("run").withColumn("chunk_size", F.lit(size)) for size in sorted(sizes)]
+    reduce(DataFrame.unionByName, found).write.parquet(path)
+    return {size: spark.read.parquet(path).filter(F.col("chunk_size") == size).drop("chunk_size") for size in sizes}
+
+
 def threshold_sensitivity(spark: SparkSession, tables_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per rule, parameter and change: the distinct pairs of customer and merchant detected in
     any chunk, and those gained and lost against unchanged settings.
 
-    The feed is summarised once per chunk size; all variants of the rules read the summaries.
+    The feed is summarised for each chunk size; all variants of the rules read the summaries.
     """
     folder, edges = new_work_dir(spark, "sensitivity"), importance(spark, tables_dir)
     sizes = {settings.chunk_size, *(_changed(settings, "chunk_size", x).chunk_size for x in CHANGES.values())}
-    summaries = {size: rules.summarize(rule_rows(spark, tables_dir, settings.with_(chunk_size=size)), True) for size in sizes}
+    summaries = _summaries(spark, tables_dir, settings, sizes)
     hits = {UPGRADE_RULE[0]: lambda summary, own: rules.upgrade_hits(summary, edges, own),
             CHILD_RULE[0]: rules.child_hits, GENDER_GAP_RULE[0]: rules.gender_gap_hits}
     variants = []
