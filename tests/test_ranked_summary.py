@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import ranking, stats
+from cardwatch.operators import ranking, rules, stats
 from cardwatch.plans import sensitivity
 from cardwatch.schemas import FEED_COLUMNS, FEED_TYPES
 from cardwatch.settings import RuleSettings
@@ -41,3 +41,8 @@ def test_top_customers_are_filtered_by_stored_ranks(spark):
     top = ranking.top_fraction_customers(stored, eligible, 0.5)
     assert "Window" not in _plan(top)
     assert sorted((r.customer_rank, r.customer) for r in top.collect()) == [(1, "b"), (2, None)]
+
+
+def test_summary_and_ranks_share_one_exchange(spark, tables):
+    rows = sensitivity.rule_rows(spark, tables, RuleSettings(chunk_size=15))
+    assert _plan(rules.summarize(rows, RuleSettings(chunk_size=15))).count("Exchange hashpartitioning") == 1
