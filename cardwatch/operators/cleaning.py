@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.shares import shared_out
+from cardwatch.operators.shares import task_count
 from cardwatch.schemas import FEED_COLUMNS
 
 TEXT_COLUMNS = ["customer", "age", "gender", "zipcodeOri", "merchant", "zipMerchant", "category"]
 CODES = ["customer", "gender", "merchant"]
 PADDING = " '"
+# Shares are dealt to tasks by hash; with many a task, all tasks get about the same.
+SHARES_PER_TASK = 50
 
 
 def _clean(name: str) -> Column:
@@ -27,12 +29,17 @@ def clean_payments(feed: DataFrame) -> DataFrame:
     """Payments with spaces and single quotes taken off both ends of their text, codes in
     upper case and NaN amounts as missing; of equal payments only the first delivery stays.
 
-    Grouping by all columns combines copies before they are exchanged by content, however many
-    there are and however far apart. A task holds its distinct payments in memory meanwhile, so
-    the feed is first dealt out in shares of bounded length. Rows without a merchant are left out; ``unusable_payments`` has them.
+    Copies are combined within shares of the feed before payments are exchanged by content, so
+    that any number of copies is a few rows from then on. A task holds its distinct payments in
+    memory meanwhile, so the number of tasks of both steps follows the length of the feed. Rows
+    without a merchant are left out; ``unusable_payments`` has them.
     """
-    cleaned = shared_out(feed).select("seq", *[_clean(c).alias(c) for c in FEED_COLUMNS]).filter(F.col("merchant").isNotNull())
-    return cleaned.groupBy(*FEED_COLUMNS).agg(F.min("seq").alias("seq")).select("seq", *FEED_COLUMNS)
+    tasks = task_count(feed)
+    cleaned = feed.select("seq", *[_clean(c).alias(c) for c in FEED_COLUMNS]).filter(F.col("merchant").isNotNull())
+    shares = cleaned.withColumn("seq_share", F.pmod("seq", F.lit(tasks * SHARES_PER_TASK))).repartition(tasks, "seq_share")
+    first = F.min("seq").alias("seq")
+    combined = shares.groupBy("seq_share", *FEED_COLUMNS).agg(first).repartition(tasks, *FEED_COLUMNS)
+    return combined.groupBy(*FEED_COLUMNS).agg(first).select("seq", *FEED_COLUMNS)
 
 
 def unusable_payments(feed: DataFrame) -> DataFrame:

@@ -34,6 +34,10 @@ def test_copies_are_grouped_in_bounded_shares(payments, copies_of):
     assert sorted(r[first] for r in found.collect()) == list(range(500))
 
 
+def test_the_number_of_tasks_that_group_copies_by_content_follows_the_rows(payments):
+    assert cleaning.clean_payments(payments).rdd.getNumPartitions() == 100
+
+
 def test_chunks_are_published_by_as_many_tasks_as_their_rows_need(payments, scratch):
     publish_chunks(payments.withColumn("chunk_id", F.floor(F.col("seq") / 20)), scratch)
     files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".csv")]
